@@ -199,3 +199,94 @@ def reconcile_named_files(spark: SparkSession, folder: str, run_ts: str | None =
 
 def reconcile_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile_rejects_frame(FeedTables(spark, folder))
+
+
+def reconcile_latest_delivery(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:
+    """Flagship rows for files in each delivery root's latest folder only."""
+    from hopcount.plans.deliveries import latest_delivery_frame
+
+    tables = FeedTables(spark, folder)
+    latest = latest_delivery_frame(tables.zone_objects).select("root", "latest_folder")
+    rows = reconcile_from_raw_frame(tables, run_ts, with_path=True)
+    keyed = rows.withColumn("root", P.delivery_root("PATH")).withColumn("_folder", P.folder("PATH"))
+    return (keyed.join(latest, "root")
+            .where(F.col("_folder") == F.col("latest_folder"))
+            .select(*REPORT_COLUMNS))
+
+
+def reconcile_by_filename(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:
+    """Any-zone report merged by file name: one row per (dataset, file name).
+
+    Copies are ordered by zone (RAW, CERT, ANALYTIC), then path. The file date
+    and source count come from the first copy; each zone's measures from its
+    last copy; the verdict and sums from the last ANALYTIC copy.
+    """
+    copies = ZoneCopies(FeedTables(spark, folder))
+    ctl = copies.control.select("path", "total_records")
+    zone_order = F.when(F.col("zone") == "RAW", 0).when(F.col("zone") == "CERT", 1).otherwise(2)
+    per_copy = (copies.measured
+                .join(ctl, "path", "left")
+                .join(copies.analytic_sums.withColumn("zone", F.lit("ANALYTIC")), ["dataset", "path", "zone"], "left")
+                .withColumn("_order", F.struct(zone_order.alias("z"), F.col("path").alias("p"))))
+    copy = F.struct("folder", "zone", "total_records", "records", "physical_lines", "column_count", "col_sums")
+    aggs = [F.min_by(copy, "_order").alias("_first")]
+    for zone in ("RAW", "CERT", "ANALYTIC"):
+        aggs.append(F.max_by(copy, F.when(F.col("zone") == zone, F.col("path"))).alias(f"_{zone}"))
+    merged = (per_copy.groupBy("dataset", "file_name", "target_table").agg(*aggs)
+              .join(copies.table_counts.withColumnRenamed("row_count", "_n"), "target_table", "left"))
+
+    def zone_value(zone: str, field: str, default=0) -> Column:
+        return F.coalesce(F.col(f"_{zone}.{field}"), F.lit(default))
+
+    has = {z: F.col(f"_{z}").isNotNull() for z in ("RAW", "CERT", "ANALYTIC")}
+    raw, cert, ana = (zone_value(z, "records") for z in ("RAW", "CERT", "ANALYTIC"))
+    first_is_raw = F.col("_first.zone") == "RAW"
+    source = F.when(first_is_raw, F.coalesce("_first.total_records", F.lit(0))).otherwise(F.lit(0))
+    n = F.coalesce("_n", F.lit(0))
+    verdict = R.verdict_columns(has["ANALYTIC"], F.col("_ANALYTIC.physical_lines") - 1, n)
+    return merged.select(
+        F.col("dataset").alias("DATASET"),
+        F.coalesce(P.folder_date("_first.folder"), F.lit("")).alias("FILE_DATE"),
+        R.processed_date_time(run_ts).alias("PROCESSED_DATE_TIME"),
+        F.col("file_name").alias("FILENAME"),
+        source.cast("long").alias("SOURCE_COUNT"),
+        raw.cast("long").alias("RAW_RECORDS"),
+        F.when(has["RAW"], zone_value("RAW", "total_records") - raw).otherwise(0).cast("long")
+        .alias("RAW_FAILED_RECORDS"),
+        cert.cast("long").alias("CERT_RECORDS"),
+        F.when(has["CERT"], raw - cert).otherwise(0).cast("long").alias("CERT_FAILED_RECORDS"),
+        ana.cast("long").alias("ANALYTIC_RECORDS"),
+        F.when(has["ANALYTIC"], cert - ana).otherwise(0).cast("long").alias("ANALYTIC_FAILED_RECORDS"),
+        *[F.when(has[z], zone_value(z, "column_count")).otherwise(0).cast("long").alias(f"{z}_COLUMN")
+          for z in ("RAW", "CERT", "ANALYTIC")],
+        verdict["BQ_STATUS"].alias("BQ_STATUS"),
+        verdict["BQ_FAILED"].alias("BQ_FAILED"),
+        F.coalesce(F.col("_ANALYTIC.col_sums"), F.array().cast(SUMS_TYPE)).alias("ANALYTIC_col_sums"),
+        verdict["REASON"].alias("REASON"))
+
+
+def loss_summary_rollup(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:
+    """Flagship report rolled up by (dataset, delivery month), dataset, and overall."""
+    rows = reconcile_from_raw(spark, folder, run_ts).withColumn("month", F.substring("FILE_DATE", 1, 7))
+    sums = {"source": "SOURCE_COUNT", "raw": "RAW_RECORDS", "cert": "CERT_RECORDS",
+            "analytic": "ANALYTIC_RECORDS", "raw_failed": "RAW_FAILED_RECORDS",
+            "cert_failed": "CERT_FAILED_RECORDS", "analytic_failed": "ANALYTIC_FAILED_RECORDS"}
+    return (rows.rollup(F.col("DATASET").alias("dataset"), "month")
+            .agg(F.count(F.lit(1)).alias("files"),
+                 *[F.sum(c).cast("long").alias(name) for name, c in sums.items()],
+                 F.count(F.when(F.col("BQ_STATUS") == "Not Match", 1)).alias("not_match")))
+
+
+def top_lossy_files(spark: SparkSession, folder: str, top: int = 20, run_ts: str | None = None) -> DataFrame:
+    """Per dataset, the ``top`` routed RAW files losing the most records across hops."""
+    from pyspark.sql import Window
+
+    rows = reconcile_from_raw_frame(FeedTables(spark, folder), run_ts, with_path=True)
+    loss = sum(F.greatest(F.col(c), F.lit(0)) for c in
+               ("RAW_FAILED_RECORDS", "CERT_FAILED_RECORDS", "ANALYTIC_FAILED_RECORDS"))
+    ranked = rows.select(F.col("DATASET").alias("dataset"), F.col("PATH").alias("path"),
+                         loss.cast("long").alias("loss"))
+    w = Window.partitionBy("dataset").orderBy(F.col("loss").desc(), F.col("path").asc())
+    return (ranked.withColumn("rank", F.row_number().over(w).cast("int"))
+            .where(F.col("rank") <= top)
+            .select("dataset", "rank", "path", "loss"))

@@ -44,7 +44,8 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     * ``is_start`` – the line starts a record;
     * ``ends_open`` – a quoted field is still open at the end of the line;
     * ``record_no`` – 1-based position of the record the line belongs to
-      (blank lines carry the number of the preceding record).
+      (blank lines carry the number of the preceding record);
+    * ``line_pos`` – 1-based position of the line in its object.
     """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
     spaces_only = F.col("line").rlike(r"^[ \t]*$")
@@ -59,21 +60,24 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     local = (base
              .withColumn("_lp", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2)
              .withColumn("_s0", F.sum(F.when((F.col("_lp") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto))
-             .withColumn("_s1", F.sum(F.when((F.col("_lp") == 1) & ~F.col("_sp"), 1).otherwise(0)).over(upto)))
+             .withColumn("_s1", F.sum(F.when((F.col("_lp") == 1) & ~F.col("_sp"), 1).otherwise(0)).over(upto))
+             .withColumn("_i", F.row_number().over(in_chunk)))
 
     # One row per chunk: its quote parity and its record starts under either
     # incoming parity. The grouping keys match the window's partitioning.
     chunks = (local.groupBy("object_id", "_chunk")
               .agg((F.sum("_q") % 2).alias("_cq"),
                    F.max("_s0").alias("_c0"),
-                   F.max("_s1").alias("_c1")))
+                   F.max("_s1").alias("_c1"),
+                   F.count(F.lit(1)).alias("_cn")))
     per_object = Window.partitionBy("object_id").orderBy("_chunk")
     prior = per_object.rowsBetween(Window.unboundedPreceding, -1)
     offsets = (chunks
                .withColumn("_p", F.coalesce(F.sum("_cq").over(prior), F.lit(0)) % 2)
                .withColumn("_own", F.when(F.col("_p") == 0, F.col("_c0")).otherwise(F.col("_c1")))
                .withColumn("_b", F.coalesce(F.sum("_own").over(prior), F.lit(0)))
-               .select("object_id", "_chunk", "_p", "_b"))
+               .withColumn("_lb", F.coalesce(F.sum("_cn").over(prior), F.lit(0)))
+               .select("object_id", "_chunk", "_p", "_b", "_lb"))
 
     parity = (F.col("_p") + F.col("_lp")) % 2
     return (local.join(offsets, ["object_id", "_chunk"])
@@ -83,7 +87,8 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
             .withColumn("ends_open", ((parity + F.col("_q")) % 2) == 1)
             .withColumn("record_no", (F.col("_b") + F.when(F.col("_p") == 0, F.col("_s0"))
                                       .otherwise(F.col("_s1"))).cast("long"))
-            .drop("_chunk", "_q", "_sp", "_lp", "_s0", "_s1", "_p", "_b"))
+            .withColumn("line_pos", (F.col("_lb") + F.col("_i")).cast("long"))
+            .drop("_chunk", "_q", "_sp", "_lp", "_s0", "_s1", "_i", "_p", "_b", "_lb"))
 
 
 def line_stats(annotated: DataFrame) -> DataFrame:
