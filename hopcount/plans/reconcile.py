@@ -9,6 +9,7 @@ the small per-file and per-table results.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,11 +37,15 @@ class ZoneCopies:
     """Routed copies of every zone with their measures, computed once."""
 
     tables: FeedTables
+    # Optional narrowing of the routed copies (for example to the paths an
+    # incremental run has to refresh); applied before anything is measured.
+    restrict: Callable[[DataFrame], DataFrame] | None = None
 
     @cached_property
     def routed(self) -> DataFrame:
         t = self.tables
-        return routing.routed_copies(t.zone_objects, t.feed_routes, t.file_routes)
+        copies = routing.routed_copies(t.zone_objects, t.feed_routes, t.file_routes)
+        return self.restrict(copies) if self.restrict is not None else copies
 
     @cached_property
     def annotated(self) -> DataFrame:
@@ -169,10 +174,11 @@ def reconcile_rejects_frame(tables: FeedTables) -> DataFrame:
 
 def reconcile_any_zone_frame(tables: FeedTables, run_ts: str | None = None,
                              key_rules: tuple[str, ...] | None = None,
-                             with_path: bool = False) -> DataFrame:
+                             with_path: bool = False,
+                             restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One report row per routed data file path present in any zone; the
     verdict compares the ANALYTIC copy's line count with the table count."""
-    copies = ZoneCopies(tables)
+    copies = ZoneCopies(tables, restrict)
     aligned = copies.aligned
     if key_rules is not None:
         rules = routing.datasets(tables.feed_routes).where(F.col("key_rule").isin(*key_rules))
