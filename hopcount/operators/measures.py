@@ -8,14 +8,20 @@ runs over files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from hopcount.functions import numbers as N
 from hopcount.functions import paths as P
 from hopcount.sources import csv_lines as C
 from hopcount.sources.listing import objects
-from hopcount.sources.tables import config_broadcast
+from hopcount.sources.tables import config_broadcast, config_counts, config_select, is_config, literal_frame
+
+TARGET_COLUMNS_SCHEMA = StructType([
+    StructField("target_table", StringType()), StructField("ordinal", IntegerType()),
+    StructField("column_name", StringType()), StructField("data_type", StringType()),
+    StructField("column_count", LongType())])
 
 
 def has_header(zone: str = "zone", path: str = "path") -> F.Column:
@@ -28,20 +34,23 @@ def counted_files(zone_objects: DataFrame) -> DataFrame:
     return objects(zone_objects).where(P.is_data_file_name("file_name"))
 
 
+def lines_of(files: DataFrame, object_lines: DataFrame) -> DataFrame:
+    """Lines of the given objects only."""
+    return object_lines.join(files.select("object_id").distinct(), "object_id", "left_semi")
+
+
 def annotated_lines_of(files: DataFrame, object_lines: DataFrame,
                        chunk_lines: int = C.DEFAULT_CHUNK_LINES) -> DataFrame:
     """CSV line state for the lines of the given objects."""
-    lines = object_lines.join(files.select("object_id").distinct(), "object_id", "left_semi")
-    return C.annotate_lines(lines, chunk_lines)
+    return C.annotate_lines(lines_of(files, object_lines), chunk_lines)
 
 
 def record_counts(files: DataFrame, object_lines: DataFrame,
-                  annotated: DataFrame | None = None) -> DataFrame:
+                  lines: DataFrame | None = None) -> DataFrame:
     """``files`` plus ``parsed_records`` (every record, header included),
     ``physical_lines`` and ``records`` (header discounted, never below 0).
     Zero-byte files count 0 records and 0 lines."""
-    ann = annotated if annotated is not None else annotated_lines_of(files, object_lines)
-    stats = C.line_stats(ann)
+    stats = C.object_stats(lines if lines is not None else lines_of(files, object_lines))
     out = files.join(stats, "object_id", "left")
     for c in ("physical_lines", "blank_lines", "parsed_records", "continuation_lines",
               "multiline_records"):
@@ -87,17 +96,34 @@ def file_records(files: DataFrame, object_lines: DataFrame,
             .where(F.col("record_no") >= 1))
 
 
+def file_record_texts(files: DataFrame, object_lines: DataFrame,
+                      lines: DataFrame | None = None) -> DataFrame:
+    """Record texts of the given files with the header dropped where the file
+    has one: ``files`` columns plus ``text``. No record positions are computed,
+    so files without odd-quote lines need no line scan."""
+    texts = C.record_texts(lines if lines is not None else lines_of(files, object_lines))
+    return (texts.join(files, "object_id")
+            .where(~(has_header() & F.col("is_first")))
+            .drop("is_first"))
+
+
 def target_columns(target_schema: DataFrame) -> DataFrame:
     """Ordered columns of each warehouse table with the table's width."""
-    width = Window.partitionBy("target_table")
-    return (target_schema
-            .select("target_table", F.col("ordinal").cast("int").alias("ordinal"),
-                    "column_name", "data_type")
-            .withColumn("column_count", F.count(F.lit(1)).over(width).cast("long")))
+    if is_config(target_schema):
+        rows = target_schema._config_rows
+        widths: dict = {}
+        for r in rows:
+            widths[r["target_table"]] = widths.get(r["target_table"], 0) + 1
+        out = [(r["target_table"], int(r["ordinal"]), r["column_name"], r["data_type"], widths[r["target_table"]])
+               for r in rows]
+        return literal_frame(target_schema.sparkSession, out, TARGET_COLUMNS_SCHEMA)
+    columns = target_schema.select("target_table", F.col("ordinal").cast("int").alias("ordinal"),
+                                   "column_name", "data_type")
+    return columns.join(F.broadcast(table_widths(target_schema)), "target_table")
 
 
 def table_widths(target_schema: DataFrame) -> DataFrame:
-    return target_schema.groupBy("target_table").agg(F.count(F.lit(1)).cast("long").alias("column_count"))
+    return config_counts(target_schema, "target_table", "column_count")
 
 
 def named_cells(file_recs: DataFrame, target_schema: DataFrame) -> DataFrame:
@@ -106,8 +132,7 @@ def named_cells(file_recs: DataFrame, target_schema: DataFrame) -> DataFrame:
 
     ``file_recs`` needs ``target_table``, ``record_no`` and ``text``.
     """
-    layout = config_broadcast(target_columns(target_schema)
-                              .select("target_table", "ordinal", "column_name", "data_type"))
+    layout = config_broadcast(target_columns(target_schema))
     with_cells = file_recs.withColumn("_cells", C.cells("text")).drop("text")
     return (with_cells.join(layout, "target_table")
             .withColumn("value", F.try_element_at("_cells", F.col("ordinal")))
@@ -148,7 +173,7 @@ def sums_array(sums: DataFrame, keys: list[str]) -> DataFrame:
 def table_count(warehouse_rows: DataFrame, feed_routes: DataFrame) -> DataFrame:
     """Rows of each warehouse table (all rows, no filter); 0 for routed tables without rows."""
     counts = warehouse_rows.groupBy("target_table").agg(F.count(F.lit(1)).alias("row_count"))
-    named = feed_routes.select("target_table").distinct()
+    named = config_select(feed_routes, ["target_table"])
     return (named.join(counts, "target_table", "full")
             .select("target_table", F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count")))
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hopcount.functions import paths as P
 from hopcount.sources.listing import objects
-from hopcount.sources.tables import config_broadcast
+from hopcount.sources.tables import config_broadcast, config_select, is_config
 
 COPY_COLUMNS = ["dataset", "zone", "path", "file_name", "route_key", "target_table",
                 "object_id", "bucket", "folder", "updated_at"]
@@ -30,12 +30,12 @@ COPY_COLUMNS = ["dataset", "zone", "path", "file_name", "route_key", "target_tab
 
 def datasets(feed_routes: DataFrame) -> DataFrame:
     """One row per dataset: prefix, cadence and key rule."""
-    return feed_routes.select("dataset", "prefix", "cadence", "key_rule").distinct()
+    return config_select(feed_routes, ["dataset", "prefix", "cadence", "key_rule"])
 
 
 def route_table(feed_routes: DataFrame) -> DataFrame:
     """``(dataset, route_key) -> target_table``; repeated config rows collapse."""
-    return feed_routes.select("dataset", "route_key", "target_table").distinct()
+    return config_select(feed_routes, ["dataset", "route_key", "target_table"])
 
 
 def select_data_files(zone_objects: DataFrame, feed_routes: DataFrame) -> DataFrame:
@@ -46,14 +46,15 @@ def select_data_files(zone_objects: DataFrame, feed_routes: DataFrame) -> DataFr
     standing for a dataset without prefix), and these are joined to the
     dataset prefixes.
     """
-    ds = datasets(feed_routes).withColumn("_pk", F.coalesce("prefix", F.lit("")))
-    lengths = sorted({r[0] for r in ds.select(F.length("_pk")).distinct().collect()})
+    ds = datasets(feed_routes)
+    prefixes = (ds._config_rows if is_config(ds) else ds.select("prefix").collect())
+    lengths = sorted({len(r["prefix"] or "") for r in prefixes})
     files = objects(zone_objects).where(P.is_data_file_name("file_name"))
     leading = F.array_distinct(F.array(*[F.substring("file_name", 1, n) for n in lengths])) \
         if lengths else F.array().cast("array<string>")
     candidates = files.withColumn("_pk", F.explode(leading))
-    return (candidates.join(config_broadcast(ds), "_pk")
-            .drop("_pk"))
+    keyed = config_broadcast(ds).withColumn("_pk", F.coalesce("prefix", F.lit("")))
+    return candidates.join(keyed, "_pk").drop("_pk")
 
 
 def select_cadence(zone_objects: DataFrame, feed_routes: DataFrame) -> DataFrame:
@@ -88,9 +89,14 @@ def route_by_last_token(zone_objects: DataFrame, feed_routes: DataFrame,
 def route_by_name(zone_objects: DataFrame, feed_routes: DataFrame,
                   file_routes: DataFrame) -> DataFrame:
     """Exact lookups: file name -> key (``file_routes``), key -> table (``feed_routes``)."""
-    name_ds = datasets(feed_routes).where(F.col("key_rule") == "name").select("dataset")
-    names = (file_routes.select("dataset", "file_name", "route_key").distinct()
-             .join(name_ds, "dataset", "left_semi"))
+    if is_config(feed_routes) and is_config(file_routes):
+        by_name = {r["dataset"] for r in feed_routes._config_rows if r["key_rule"] == "name"}
+        names = config_select(file_routes, ["dataset", "file_name", "route_key"],
+                              where=lambda r: r["dataset"] in by_name)
+    else:
+        name_ds = datasets(feed_routes).where(F.col("key_rule") == "name").select("dataset")
+        names = (file_routes.select("dataset", "file_name", "route_key").distinct()
+                 .join(name_ds, "dataset", "left_semi"))
     files = objects(zone_objects).where(P.is_data_file_name("file_name"))
     keyed = files.join(config_broadcast(names), "file_name")
     return _join_routes(keyed, feed_routes).select(*COPY_COLUMNS)
@@ -126,7 +132,7 @@ def unmatched_files(zone_objects: DataFrame, feed_routes: DataFrame, file_routes
         missing.append(raw.join(present, "path", "left_anti")
                        .select("dataset", F.lit(zone).alias("zone"), "path", F.lit(reason).alias("reason")))
 
-    layouts = target_schema.select("target_table").distinct()
+    layouts = config_select(target_schema, ["target_table"])
     no_layout = (routed.join(config_broadcast(layouts), "target_table", "left_anti")
                  .select("dataset", "zone", "path", F.lit("no_table_layout").alias("reason")))
     return reduce(DataFrame.unionByName, [no_route, *missing, no_layout]).distinct()

@@ -21,7 +21,7 @@ from hopcount.operators import routing
 from hopcount.plans.reconcile import ZoneCopies
 from hopcount.sources import csv_lines as C
 from hopcount.sources.listing import objects
-from hopcount.sources.tables import FeedTables, config_broadcast
+from hopcount.sources.tables import FeedTables, config_broadcast, config_select
 
 ALL_ZONES = ("RAW", "CERT", "ANALYTIC")
 HOPS = (("RAW", "CERT"), ("CERT", "ANALYTIC"))
@@ -81,7 +81,7 @@ def non_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
 def observed_column_width(spark: SparkSession, folder: str) -> DataFrame:
     """Declared width against the least and greatest field counts per copy."""
     c = _copies(spark, folder)
-    widths = c.records(ALL_ZONES).transform(lambda r: M.observed_widths(r, ["zone", "path"]))
+    widths = M.observed_widths(c.texts(ALL_ZONES), ["zone", "path"])
     base = _laid_out(c).select("zone", "path", F.col("column_count").alias("declared_columns"))
     out = base.join(widths, ["zone", "path"], "left")
     drifted = F.coalesce((F.col("max_fields") != F.col("declared_columns")) |
@@ -140,8 +140,7 @@ def zone_transit_times(spark: SparkSession, folder: str) -> DataFrame:
 
 def _text_counts(copies: ZoneCopies, zones: tuple[str, ...]) -> DataFrame:
     """Occurrences of each record text per copy (all routed copies, layout or not)."""
-    files = copies.routed.where(F.col("zone").isin(*zones))
-    recs = M.file_records(files, copies.tables.object_lines, copies.annotated)
+    recs = copies.texts(zones, laid_out=False)
     return recs.groupBy("dataset", "zone", "path", F.col("text").alias("record")) \
         .agg(F.count(F.lit(1)).alias("n"))
 
@@ -251,7 +250,7 @@ def schema_file_drift(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("path", F.regexp_replace("path", r"\.schema\.csv$", ".csv"))
     routed = routing.routed_copies(as_data, t.feed_routes, t.file_routes)
     routed = (routed.join(as_data.select("object_id", "schema_path"), "object_id")
-              .join(t.target_schema.select("target_table").distinct(), "target_table", "left_semi"))
+              .join(F.broadcast(config_select(t.target_schema, ["target_table"])), "target_table", "left_semi"))
     ann = M.annotated_lines_of(routed, t.object_lines)
     recs = (C.records(ann).join(routed.select("object_id", "schema_path", "target_table"), "object_id")
             .where(F.col("record_no") > 1)
@@ -277,7 +276,7 @@ def schema_file_drift(spark: SparkSession, folder: str) -> DataFrame:
 def approx_distinct_ids_per_file(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct non-missing first-column values per routed copy with records."""
     c = _copies(spark, folder)
-    first = (M.named_cells(c.records(ALL_ZONES), c.tables.target_schema)
+    first = (M.named_cells(c.texts(ALL_ZONES), c.tables.target_schema)
              .where(F.col("ordinal") == 1))
     return (first.groupBy("zone", "path")
             .agg(F.count(F.lit(1)).alias("exact_records"),

@@ -20,7 +20,8 @@ from hopcount.functions import paths as P
 from hopcount.functions import report as R
 from hopcount.operators import measures as M
 from hopcount.operators import routing
-from hopcount.sources.tables import FeedTables
+from hopcount.sources import csv_lines as C
+from hopcount.sources.tables import FeedTables, config_select
 
 REPORT_COLUMNS = [
     "DATASET", "FILE_DATE", "PROCESSED_DATE_TIME", "FILENAME", "SOURCE_COUNT",
@@ -47,29 +48,42 @@ class ZoneCopies:
         copies = routing.routed_copies(t.zone_objects, t.feed_routes, t.file_routes)
         return self.restrict(copies) if self.restrict is not None else copies
 
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Lines of the routed copies."""
+        return M.lines_of(self.routed, self.tables.object_lines)
+
     @cached_property
     def annotated(self) -> DataFrame:
-        return M.annotated_lines_of(self.routed.select("object_id"), self.tables.object_lines)
+        """Full per-line CSV state (record positions) of the routed copies."""
+        return C.annotate_lines(self.lines)
 
     @cached_property
     def measured(self) -> DataFrame:
         """One row per routed copy: records, physical lines and table width
         (null width when the table has no layout)."""
         t = self.tables
-        counts = M.record_counts(self.routed, t.object_lines, self.annotated)
+        counts = M.record_counts(self.routed, t.object_lines, self.lines)
         widths = M.table_widths(t.target_schema)
         return counts.join(widths, "target_table", "left")
 
+    def _laid_out_files(self, zones: tuple[str, ...]) -> DataFrame:
+        layouts = F.broadcast(config_select(self.tables.target_schema, ["target_table"]))
+        return (self.routed.where(F.col("zone").isin(*zones))
+                .join(layouts, "target_table", "left_semi"))
+
     def records(self, zones: tuple[str, ...]) -> DataFrame:
-        """Records (header dropped) of copies in ``zones`` whose table has a layout."""
-        layouts = self.tables.target_schema.select("target_table").distinct()
-        files = (self.routed.where(F.col("zone").isin(*zones))
-                 .join(layouts, "target_table", "left_semi"))
-        return M.file_records(files, self.tables.object_lines, self.annotated)
+        """Numbered records (header dropped) of copies in ``zones`` whose table has a layout."""
+        return M.file_records(self._laid_out_files(zones), self.tables.object_lines, self.annotated)
+
+    def texts(self, zones: tuple[str, ...], laid_out: bool = True) -> DataFrame:
+        """Record texts (header dropped, no positions) of copies in ``zones``."""
+        files = self._laid_out_files(zones) if laid_out else self.routed.where(F.col("zone").isin(*zones))
+        return M.file_record_texts(files, self.tables.object_lines, self.lines)
 
     def sums(self, zones: tuple[str, ...] = ("ANALYTIC",)) -> DataFrame:
         """Control sums per copy: dataset, zone, path, ordinal, column_name, sum_value."""
-        named = M.named_cells(self.records(zones), self.tables.target_schema)
+        named = M.named_cells(self.texts(zones), self.tables.target_schema)
         return M.numeric_sums(named, ["dataset", "zone", "path"])
 
     @cached_property

@@ -33,6 +33,68 @@ DEFAULT_CHUNK_LINES = 1 << 17
 FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"[^,]*|[^,]*)'
 
 
+def _quotes() -> Column:
+    return F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+
+
+def _spaces_only() -> Column:
+    return F.col("line").rlike(r"^[ \t]*$")
+
+
+def quote_profile(lines: DataFrame) -> DataFrame:
+    """Per object, from one aggregation over its lines: whether any line has an
+    odd number of quotes (only then can a quoted field span lines), its line
+    count, its empty or spaces-only lines, and its first other line."""
+    return lines.groupBy("object_id").agg(
+        F.max((_quotes() % 2) == 1).alias("has_open_quotes"),
+        F.count(F.lit(1)).alias("physical_lines"),
+        F.count(F.when(_spaces_only(), 1)).alias("space_lines"),
+        F.min(F.when(~_spaces_only(), F.col("line_no"))).alias("first_line_no"))
+
+
+def _split(lines: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines of objects without odd-quote lines (with their first non-blank line
+    number), and lines of the other objects."""
+    plain = lines.join(profile.where(~F.col("has_open_quotes")).select("object_id", "first_line_no"),
+                       "object_id")
+    quoted = lines.join(profile.where("has_open_quotes").select("object_id"), "object_id", "left_semi")
+    return plain, quoted
+
+
+def object_stats(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per object: physical, blank and continuation lines, records and records
+    spanning lines (the columns of :func:`line_stats`).
+
+    In an object where every line has an even number of quotes, every line
+    starts outside quotes, so its counts come straight from the quote profile.
+    Only objects with an odd-quote line go through the line scan.
+    """
+    profile = quote_profile(lines)
+    plain = profile.where(~F.col("has_open_quotes")).select(
+        "object_id", "physical_lines", F.col("space_lines").alias("blank_lines"),
+        (F.col("physical_lines") - F.col("space_lines")).alias("parsed_records"),
+        F.lit(0).cast("long").alias("continuation_lines"), F.lit(0).cast("long").alias("multiline_records"))
+    _, quoted = _split(lines, profile)
+    return plain.unionByName(line_stats(annotate_lines(quoted, chunk_lines)))
+
+
+def record_texts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Record texts without positions: ``object_id, is_first, text``.
+
+    ``is_first`` marks each object's first record (a header where the file has
+    one). Objects without odd-quote lines need no line scan: each non-blank
+    line is one record.
+    """
+    profile = quote_profile(lines)
+    plain, quoted = _split(lines, profile)
+    simple = (plain.where(~_spaces_only())
+              .select("object_id", (F.col("line_no") == F.col("first_line_no")).alias("is_first"),
+                      F.col("line").alias("text")))
+    spanning = (records(annotate_lines(quoted, chunk_lines))
+                .select("object_id", (F.col("record_no") == 1).alias("is_first"), "text"))
+    return simple.unionByName(spanning)
+
+
 def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per-line CSV state.
 
@@ -47,12 +109,10 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
       (blank lines carry the number of the preceding record);
     * ``line_pos`` – 1-based position of the line in its object.
     """
-    quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    spaces_only = F.col("line").rlike(r"^[ \t]*$")
     base = (lines
             .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
-            .withColumn("_q", quotes.cast("long"))
-            .withColumn("_sp", spaces_only))
+            .withColumn("_q", _quotes().cast("long"))
+            .withColumn("_sp", _spaces_only()))
 
     in_chunk = Window.partitionBy("object_id", "_chunk").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)

@@ -77,3 +77,14 @@ def test_matches_brute_force_parser_across_chunks(spark, rows, chunk):
     expected = reference_records(text)
     got = parse(spark, {1: text}, chunk_lines=chunk * 10)[1]
     assert [c for _, c, _ in got] == expected
+
+
+def test_fast_paths_agree_with_line_scan(spark):
+    texts = {1: 'h,x\n\n1,"a\n\nb"\n2,c\n', 2: "h,y\n \n3,d\n3,d\n", 4: '"q""x",1\n\t\n', 5: '"open\n'}
+    lines = lines_frame(spark, texts)
+    ann = C.annotate_lines(lines, chunk_lines=20)
+    assert sorted(map(tuple, C.object_stats(lines).collect())) == \
+        sorted(map(tuple, C.line_stats(ann).collect()))
+    fast = sorted(map(tuple, C.record_texts(lines).collect()))
+    full = sorted((r.object_id, r.record_no == 1, r.text) for r in C.records(ann).collect())
+    assert fast == full
