@@ -119,4 +119,68 @@ sums AS (
                      '1.#QNAN', '-1.#QNAN') AS miss,
                      coalesce(regexp_full_match(value, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS isnum
               FROM named))
-  GROUP BY dataset, zone, path, ordinal, column_name)
+  GROUP BY dataset, zone, path, ordinal, column_name),
+copies AS (
+  SELECT r.dataset, r.path, r.file_name, r.folder, r.target_table, r.zone, r.bucket, r.updated_at,
+         r.object_id, c.records, c.physical
+  FROM routed r JOIN rcount c ON c.object_id = r.object_id),
+al AS (
+  SELECT dataset, path, file_name, folder, target_table,
+         bool_or(zone = 'RAW') AS in_raw, bool_or(zone = 'CERT') AS in_cert, bool_or(zone = 'ANALYTIC') AS in_ana,
+         max(records) FILTER (WHERE zone = 'RAW') AS raw_n,
+         max(records) FILTER (WHERE zone = 'CERT') AS cert_n,
+         max(records) FILTER (WHERE zone = 'ANALYTIC') AS ana_n,
+         max(physical) FILTER (WHERE zone = 'ANALYTIC') - 1 AS ana_lines,
+         max(updated_at) FILTER (WHERE zone = 'RAW') AS raw_at,
+         max(updated_at) FILTER (WHERE zone = 'CERT') AS cert_at,
+         max(updated_at) FILTER (WHERE zone = 'ANALYTIC') AS ana_at
+  FROM copies GROUP BY dataset, path, file_name, folder, target_table),
+sarr AS (
+  SELECT dataset, path,
+         list(struct_pack(column_name := column_name, sum_value := sum_value) ORDER BY ordinal) AS col_sums
+  FROM sums WHERE zone = 'ANALYTIC' AND numeric GROUP BY dataset, path),
+report_base AS (
+  SELECT a.*, c.total_records, c.status, w.w, coalesce(t.row_count, 0) AS n, s.col_sums,
+         CASE WHEN a.in_raw THEN coalesce(a.raw_n, 0) ELSE 0 END AS raw_c,
+         CASE WHEN a.in_cert THEN coalesce(a.cert_n, 0) ELSE 0 END AS cert_c,
+         CASE WHEN a.in_ana THEN coalesce(a.ana_n, 0) ELSE 0 END AS ana_c,
+         CASE WHEN a.in_raw THEN coalesce(c.total_records, 0) ELSE 0 END AS src
+  FROM al a
+  LEFT JOIN ctl c ON c.path = a.path
+  LEFT JOIN widths w ON w.target_table = a.target_table
+  LEFT JOIN tcount t ON t.target_table = a.target_table
+  LEFT JOIN sarr s ON s.dataset = a.dataset AND s.path = a.path),
+report_rows AS (
+  SELECT dataset AS DATASET,
+         substr(folder, 1, 4) || '-' || substr(folder, 5, 2) || '-' || substr(folder, 7) AS FILE_DATE,
+         '21/03/2025 T 04:05:06' AS PROCESSED_DATE_TIME, file_name AS FILENAME,
+         src AS SOURCE_COUNT, raw_c AS RAW_RECORDS,
+         CASE WHEN in_raw THEN src - raw_c ELSE 0 END AS RAW_FAILED_RECORDS,
+         cert_c AS CERT_RECORDS, CASE WHEN in_cert THEN raw_c - cert_c ELSE 0 END AS CERT_FAILED_RECORDS,
+         ana_c AS ANALYTIC_RECORDS, CASE WHEN in_ana THEN cert_c - ana_c ELSE 0 END AS ANALYTIC_FAILED_RECORDS,
+         CASE WHEN in_raw THEN coalesce(w, 0) ELSE 0 END AS RAW_COLUMN,
+         CASE WHEN in_cert THEN coalesce(w, 0) ELSE 0 END AS CERT_COLUMN,
+         CASE WHEN in_ana THEN coalesce(w, 0) ELSE 0 END AS ANALYTIC_COLUMN,
+         CASE WHEN in_ana THEN coalesce(col_sums, []) ELSE [] END AS ANALYTIC_col_sums,
+         path AS PATH, in_raw, in_ana, ana_c, ana_lines, n, status, w
+  FROM report_base),
+flag AS (
+  SELECT *,
+         CASE WHEN NOT in_ana THEN '' WHEN ana_c = n THEN 'Match' ELSE 'Not Match' END AS BQ_STATUS,
+         CASE WHEN in_ana THEN abs(ana_c - n) ELSE 0 END AS BQ_FAILED,
+         CASE WHEN NOT in_ana THEN '' ELSE (CASE WHEN ana_c = n THEN 'Match' ELSE 'Not Match' END)
+              || ': ana_records(' || ana_c || ') vs. BQ_count(' || n || ')' END AS REASON
+  FROM report_rows WHERE in_raw AND status <> 'missing' AND w IS NOT NULL),
+anyzone AS (
+  SELECT *,
+         CASE WHEN NOT in_ana THEN '' WHEN ana_lines = n THEN 'Match' ELSE 'Not Match' END AS BQ_STATUS,
+         CASE WHEN in_ana THEN abs(ana_lines - n) ELSE 0 END AS BQ_FAILED,
+         CASE WHEN NOT in_ana THEN '' ELSE (CASE WHEN ana_lines = n THEN 'Match' ELSE 'Not Match' END)
+              || ': ana_records(' || ana_lines || ') vs. BQ_count(' || n || ')' END AS REASON
+  FROM report_rows),
+rtexts AS (
+  SELECT r.dataset, r.zone, r.path, c.text
+  FROM routed r JOIN recs c ON c.object_id = r.object_id JOIN counted h ON h.object_id = r.object_id
+  WHERE NOT (h.hdr = 1 AND c.record_no = 1)),
+tcounts AS (SELECT dataset, zone, path, text, count(*) AS n FROM rtexts GROUP BY ALL)
+
