@@ -21,6 +21,7 @@ from hopcount.functions import report as R
 from hopcount.operators import measures as M
 from hopcount.operators import routing
 from hopcount.sources import csv_lines as C
+from hopcount.session import cut_lineage
 from hopcount.sources.tables import FeedTables, config_select
 
 REPORT_COLUMNS = [
@@ -46,7 +47,11 @@ class ZoneCopies:
     def routed(self) -> DataFrame:
         t = self.tables
         copies = routing.routed_copies(t.zone_objects, t.feed_routes, t.file_routes)
-        return self.restrict(copies) if self.restrict is not None else copies
+        if self.restrict is not None:
+            copies = self.restrict(copies)
+        # One row per routed object: small next to the lines, and used by every
+        # later step. Materialising it once keeps plans and recomputation short.
+        return cut_lineage(copies)
 
     @cached_property
     def lines(self) -> DataFrame:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock for the date and time formats,
 # adaptive execution for runtime join selection, partition coalescing and
-# skew splitting, and no web UI.
+# skew splitting, no web UI, and checkpoint files removed by Spark once the
+# data they hold is no longer referenced.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -14,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -30,23 +34,33 @@ def build_session(master: str | None = None, app_name: str = "hopcount",
     return spark
 
 
+_LOCAL_DIRS: dict[int, str] = {}
+
+
 def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """Shared folder for lineage checkpoints.
+    """Shared folder for lineage checkpoints and stream state.
 
-    The cluster names it in ``spark.checkpoint.dir``; ``fallback`` is used only
-    when that setting is absent (local runs and tests).
+    The cluster names it in ``spark.checkpoint.dir``. Without that setting,
+    ``fallback`` is used if given, and a local-mode session gets a fresh
+    temporary folder of its own; a cluster session gets none.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     folder = configured or fallback
+    if folder is None and spark.sparkContext.master.startswith("local"):
+        key = id(spark.sparkContext)
+        if key not in _LOCAL_DIRS:
+            _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="hopcount-checkpoints-")
+        folder = _LOCAL_DIRS[key]
     if folder:
         spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
 def cut_lineage(df: DataFrame, fallback_dir: str | None = None) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder so that a lost
-    executor recomputes from the checkpoint instead of from the raw scans.
+    """Materialise ``df`` into the shared checkpoint folder, so that later
+    plans read it instead of re-deriving it and a lost executor recomputes
+    from the checkpoint instead of from the raw scans.
 
     Without any checkpoint folder the frame is returned unchanged.
     """

@@ -10,7 +10,6 @@ key. Appending jobs read all epochs.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +46,13 @@ def job_dir(spark: SparkSession, job: str, state_dir: str | None = None) -> str:
     """Folder holding a stream job's checkpoint and sink.
 
     ``state_dir`` resumes a job where it stopped. Otherwise a fresh folder is
-    made below the shared ``spark.checkpoint.dir``; only a local-mode session
-    without that setting falls back to a new temporary folder.
+    made below the session's checkpoint folder (see ``checkpoint_dir``).
     """
     if state_dir:
         return state_dir
     base = checkpoint_dir(spark)
     if base is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream jobs")
-        base = tempfile.mkdtemp(prefix="hopcount-")
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream jobs")
     return os.path.join(base, "streams", job, uuid.uuid4().hex)
 
 
