@@ -5,15 +5,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from hopcount.functions import paths as P
 from hopcount.functions import report as R
 from hopcount.operators import failures as FL
+from hopcount.sources import sinks
 from hopcount.sources.tables import FeedTables
 
 # Label written into the DATASET column when the caller gives none.
 DEFAULT_LABEL = "BLACKBOOK"
 
+FAILURE_SCHEMA = StructType([
+    StructField("ZONE", StringType()), StructField("DATASET", StringType()), StructField("FILE_DATE", DateType()),
+    StructField("PROCESSED_DATE", DateType()), StructField("PROCESSED_TIME", StringType()),
+    StructField("FILENAME", StringType()), StructField("RECORDS", LongType()),
+    *[StructField(FL.marker_column(m), LongType()) for m in FL.MARKERS],
+])
+
 REPORT_COLUMNS = ["ZONE", "DATASET", "FILE_DATE", "PROCESSED_DATE", "PROCESSED_TIME", "FILENAME",
                   "RECORDS", *[FL.marker_column(m) for m in FL.MARKERS]]
 
@@ -35,6 +44,11 @@ def failure_report_frame(zone_objects: DataFrame, object_lines: DataFrame,
         *[F.col(FL.marker_column(m)) for m in FL.MARKERS])
 
 
+def append_failure_report(report: DataFrame, table: str) -> None:
+    """Append failure-report rows under the declared schema, creating the table if needed."""
+    sinks.append_or_create(report, table, FAILURE_SCHEMA)
+
+
 def failure_report(spark: SparkSession, folder: str, run_ts: str | None = None,
                    label: str = DEFAULT_LABEL) -> DataFrame:
     t = FeedTables(spark, folder)

@@ -15,6 +15,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from hopcount.functions import paths as P
 from hopcount.functions import report as R
@@ -22,6 +23,7 @@ from hopcount.operators import measures as M
 from hopcount.operators import routing
 from hopcount.sources import csv_lines as C
 from hopcount.session import cut_lineage
+from hopcount.sources import sinks
 from hopcount.sources.tables import FeedTables, config_select
 
 REPORT_COLUMNS = [
@@ -33,6 +35,26 @@ REPORT_COLUMNS = [
 
 SUMS_TYPE = "array<struct<column_name:string,sum_value:string>>"
 
+# Declared schema of the reconciliation report table.
+REPORT_SCHEMA = StructType([
+    *[StructField(c, StringType()) for c in ("DATASET", "FILE_DATE", "PROCESSED_DATE_TIME", "FILENAME")],
+    *[StructField(c, LongType()) for c in REPORT_COLUMNS[4:14]],
+    StructField("BQ_STATUS", StringType()), StructField("BQ_FAILED", LongType()),
+    StructField("ANALYTIC_col_sums", ArrayType(StructType([
+        StructField("column_name", StringType()), StructField("sum_value", StringType())]))),
+    StructField("REASON", StringType()),
+])
+
+
+def append_report(report: DataFrame, table: str) -> None:
+    """Append flagship rows to an existing report table under the declared schema."""
+    sinks.append_existing(report, table, REPORT_SCHEMA)
+
+
+def append_report_inferred(report: DataFrame, table: str) -> None:
+    """Append any-zone rows, the table's schema taken from the rows (created if needed)."""
+    sinks.append_inferred(report, table)
+
 
 @dataclass
 class ZoneCopies:

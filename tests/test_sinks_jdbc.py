@@ -6,7 +6,7 @@ import os
 import pytest
 
 from hopcount.plans import audit
-from hopcount.sources import jdbc, sinks
+from hopcount.sources import sinks
 
 
 def test_append_existing_requires_table(spark):
@@ -32,8 +32,25 @@ def test_audit_rows_through_derby(spark, scratch_dir):
     src = spark.createDataFrame(rows, "id bigint, timestamp timestamp, api_name string, payload string")
     url = f"jdbc:derby:{os.path.join(scratch_dir, 'auditdb')};create=true"
     src.write.format("jdbc").option("url", url).option("dbtable", "audit_logs").mode("overwrite").save()
-    read = jdbc.read_jdbc(spark, url, jdbc.audit_subquery("audit_logs"), fetch_size=1000,
-                          partition_column="id", lower_bound=1, upper_bound=3, num_partitions=2)
-    out = audit.format_audit_rows(read).orderBy("id").collect()
+    rows = audit.ingest_audit_log_jdbc(spark, url, "audit_logs", id_bounds=(1, 3), num_partitions=2)
+    audit.append_audit_log(rows, "audit_copy")
+    audit.append_audit_log(rows, "audit_copy")
+    assert spark.table("audit_copy").count() == 6
+    out = rows.orderBy("id").collect()
     assert [r.id for r in out] == [1, 2, 2]
     assert out[0].payload.toJson() == '{"units":5}' and out[1].payload.toJson() == '"hello"'
+
+
+def test_report_sinks(spark, scratch_dir):
+    from hopcount.plans import failure_report, reconcile
+    from compare import data_dir
+    folder = data_dir("sf0.001")
+    report = reconcile.reconcile_from_raw(spark, folder)
+    with pytest.raises(sinks.MissingTableError):
+        reconcile.append_report(report, "recon_report")
+    sinks.create_table(spark, "recon_report", reconcile.REPORT_SCHEMA)
+    reconcile.append_report(report, "recon_report")
+    reconcile.append_report(report, "recon_report")
+    assert spark.table("recon_report").count() == 2 * report.count()
+    failure_report.append_failure_report(failure_report.failure_report(spark, folder), "failure_out")
+    assert spark.table("failure_out").schema == failure_report.FAILURE_SCHEMA
