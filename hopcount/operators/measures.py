@@ -51,13 +51,13 @@ def record_counts(files: DataFrame, object_lines: DataFrame,
     ``physical_lines`` and ``records`` (header discounted, never below 0).
     Zero-byte files count 0 records and 0 lines."""
     stats = C.object_stats(lines if lines is not None else lines_of(files, object_lines))
+    measures = ("physical_lines", "blank_lines", "parsed_records", "continuation_lines", "multiline_records")
     out = files.join(stats, "object_id", "left")
-    for c in ("physical_lines", "blank_lines", "parsed_records", "continuation_lines",
-              "multiline_records"):
-        out = out.withColumn(c, F.coalesce(c, F.lit(0)).cast("long"))
-    header = F.when(has_header() & (F.col("parsed_records") > 0), 1).otherwise(0)
-    return (out.withColumn("header_lines", header.cast("long"))
-            .withColumn("records", (F.col("parsed_records") - F.col("header_lines")).cast("long")))
+    parsed = F.coalesce("parsed_records", F.lit(0)).cast("long")
+    header = F.when(has_header() & (parsed > 0), 1).otherwise(0).cast("long")
+    return out.select(*[c for c in out.columns if c not in measures],
+                      *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in measures],
+                      header.alias("header_lines"), (parsed - header).alias("records"))
 
 
 def record_count(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:

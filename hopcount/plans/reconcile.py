@@ -140,9 +140,9 @@ class ZoneCopies:
             ]
         grouped = (m.groupBy("dataset", "path", "file_name", "folder", "target_table")
                    .agg(F.max("column_count").alias("column_count"), *aggs))
-        for zone in ("RAW", "CERT", "ANALYTIC"):
-            grouped = grouped.withColumn(f"in_{zone}", F.coalesce(f"in_{zone}", F.lit(False)))
-        return grouped
+        flags = [f"in_{zone}" for zone in ("RAW", "CERT", "ANALYTIC")]
+        return grouped.select(*[F.coalesce(c, F.lit(False)).alias(c) if c in flags else c
+                                for c in grouped.columns])
 
 
 def _report(aligned: DataFrame, copies: ZoneCopies, run_ts: str | None,

@@ -109,19 +109,18 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
       (blank lines carry the number of the preceding record);
     * ``line_pos`` – 1-based position of the line in its object.
     """
-    base = (lines
-            .withColumn("_chunk", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long"))
-            .withColumn("_q", _quotes().cast("long"))
-            .withColumn("_sp", _spaces_only()))
+    base = lines.select("*", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"),
+                        _quotes().cast("long").alias("_q"), _spaces_only().alias("_sp"))
 
     in_chunk = Window.partitionBy("object_id", "_chunk").orderBy("line_no")
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = (base
-             .withColumn("_lp", F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2)
-             .withColumn("_s0", F.sum(F.when((F.col("_lp") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto))
-             .withColumn("_s1", F.sum(F.when((F.col("_lp") == 1) & ~F.col("_sp"), 1).otherwise(0)).over(upto))
-             .withColumn("_i", F.row_number().over(in_chunk)))
+    parity_in_chunk = base.select("*", (F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2).alias("_lp"))
+    local = parity_in_chunk.select(
+        "*",
+        F.sum(F.when((F.col("_lp") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s0"),
+        F.sum(F.when((F.col("_lp") == 1) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s1"),
+        F.row_number().over(in_chunk).alias("_i"))
 
     # One row per chunk: its quote parity and its record starts under either
     # incoming parity. The grouping keys match the window's partitioning.
@@ -132,23 +131,25 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
                    F.count(F.lit(1)).alias("_cn")))
     per_object = Window.partitionBy("object_id").orderBy("_chunk")
     prior = per_object.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (chunks
-               .withColumn("_p", F.coalesce(F.sum("_cq").over(prior), F.lit(0)) % 2)
-               .withColumn("_own", F.when(F.col("_p") == 0, F.col("_c0")).otherwise(F.col("_c1")))
-               .withColumn("_b", F.coalesce(F.sum("_own").over(prior), F.lit(0)))
-               .withColumn("_lb", F.coalesce(F.sum("_cn").over(prior), F.lit(0)))
-               .select("object_id", "_chunk", "_p", "_b", "_lb"))
-
-    parity = (F.col("_p") + F.col("_lp")) % 2
-    return (local.join(offsets, ["object_id", "_chunk"])
-            .withColumn("in_quote", parity == 1)
-            .withColumn("blank", (parity == 0) & F.col("_sp"))
-            .withColumn("is_start", (parity == 0) & ~F.col("_sp"))
-            .withColumn("ends_open", ((parity + F.col("_q")) % 2) == 1)
-            .withColumn("record_no", (F.col("_b") + F.when(F.col("_p") == 0, F.col("_s0"))
-                                      .otherwise(F.col("_s1"))).cast("long"))
-            .withColumn("line_pos", (F.col("_lb") + F.col("_i")).cast("long"))
-            .drop("_chunk", "_q", "_sp", "_lp", "_s0", "_s1", "_i", "_p", "_b", "_lb"))
+    parity = chunks.select("*", (F.coalesce(F.sum("_cq").over(prior), F.lit(0)) % 2).alias("_p"))
+    offsets = parity.select(
+        "object_id", "_chunk", "_p",
+        F.coalesce(F.sum(F.when(F.col("_p") == 0, F.col("_c0")).otherwise(F.col("_c1"))).over(prior),
+                   F.lit(0)).alias("_b"),
+        F.coalesce(F.sum("_cn").over(prior), F.lit(0)).alias("_lb"))
+
+    start_parity = (F.col("_p") + F.col("_lp")) % 2
+    joined = local.join(offsets, ["object_id", "_chunk"])
+    kept = [c for c in joined.columns
+            if c not in ("_chunk", "_q", "_sp", "_lp", "_s0", "_s1", "_i", "_p", "_b", "_lb")]
+    return joined.select(
+        *kept,
+        (start_parity == 1).alias("in_quote"),
+        ((start_parity == 0) & F.col("_sp")).alias("blank"),
+        ((start_parity == 0) & ~F.col("_sp")).alias("is_start"),
+        (((start_parity + F.col("_q")) % 2) == 1).alias("ends_open"),
+        (F.col("_b") + F.when(F.col("_p") == 0, F.col("_s0")).otherwise(F.col("_s1"))).cast("long").alias("record_no"),
+        (F.col("_lb") + F.col("_i")).cast("long").alias("line_pos"))
 
 
 def line_stats(annotated: DataFrame) -> DataFrame:
