@@ -119,7 +119,14 @@ class ZoneCopies:
 
     @cached_property
     def control(self) -> DataFrame:
-        return M.control_totals(self.tables.zone_objects, self.tables.object_lines)
+        """Sender totals; narrowed to the routed files and their sidecars when
+        the copies are narrowed."""
+        listing = self.tables.zone_objects
+        if self.restrict is not None:
+            paths = self.routed.select("path")
+            sidecars = paths.select(F.regexp_replace("path", r"\.csv$", ".metadata.csv").alias("path"))
+            listing = listing.join(paths.unionByName(sidecars).distinct(), "path", "left_semi")
+        return M.control_totals(listing, self.tables.object_lines)
 
     @cached_property
     def table_counts(self) -> DataFrame:

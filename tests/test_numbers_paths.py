@@ -1,6 +1,5 @@
 """Control sums, numeric tests and path fields."""
 
-from pyspark.sql import functions as F
 
 from hopcount.functions import numbers as N
 from hopcount.functions import paths as P
