@@ -44,7 +44,7 @@ def test_line_stats_and_positions(spark):
     assert sorted(r.line_pos for r in ann.collect()) == [1, 2, 3, 4, 5, 6]
 
 
-def reference_records(text):
+def brute_force_records(text):
     """Brute-force records: Python's csv reader over the whole text, blank
     records dropped."""
     out = []
@@ -74,7 +74,7 @@ def render(rows):
        st.integers(min_value=1, max_value=4))
 def test_matches_brute_force_parser_across_chunks(spark, rows, chunk):
     text = render(rows)
-    expected = reference_records(text)
+    expected = brute_force_records(text)
     got = parse(spark, {1: text}, chunk_lines=chunk * 10)[1]
     assert [c for _, c, _ in got] == expected
 
