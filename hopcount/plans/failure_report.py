@@ -28,9 +28,11 @@ REPORT_COLUMNS = ["ZONE", "DATASET", "FILE_DATE", "PROCESSED_DATE", "PROCESSED_T
 
 
 def failure_report_frame(zone_objects: DataFrame, object_lines: DataFrame,
-                         run_ts: str | None = None, label: str = DEFAULT_LABEL) -> DataFrame:
+                         run_ts: str | None = None, label: str = DEFAULT_LABEL,
+                         with_path: bool = False) -> DataFrame:
     """Report rows from reject files. A file without records has no group and
-    so no row."""
+    so no row. ``with_path`` adds the file's PATH (file names repeat across
+    folders)."""
     recs = FL.reject_records(FL.reject_files(zone_objects), object_lines)
     totals = FL.marker_totals(recs, ["zone", "path", "file_name"])
     return totals.select(
@@ -41,7 +43,8 @@ def failure_report_frame(zone_objects: DataFrame, object_lines: DataFrame,
         R.processed_time(run_ts).alias("PROCESSED_TIME"),
         F.col("file_name").alias("FILENAME"),
         F.col("records").cast("long").alias("RECORDS"),
-        *[F.col(FL.marker_column(m)) for m in FL.MARKERS])
+        *[F.col(FL.marker_column(m)) for m in FL.MARKERS],
+        *([F.col("path").alias("PATH")] if with_path else []))
 
 
 def append_failure_report(report: DataFrame, table: str) -> None:
