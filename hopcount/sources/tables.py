@@ -24,7 +24,7 @@ CONFIG_MAX_ROWS = 100_000
 def literal_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
     """A small table written into the plan as literals: one task, no scan,
     no Python worker. The rows are kept on the frame for further derivation."""
-    text = json.dumps([dict(zip(schema.names, r)) for r in rows])
+    text = json.dumps([dict(zip(schema.names, r)) for r in rows], default=str)
     df = spark.range(1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
     df._config_rows = [Row(**dict(zip(schema.names, r))) for r in rows]
     df._config_schema = schema
