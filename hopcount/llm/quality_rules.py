@@ -78,6 +78,14 @@ def measure(text: Column) -> Column:
     return F.struct(words.alias("words"), lines.alias("lines"), long(F.length(F.regexp_replace(text, SYMBOLS, "")), "n_symbols"))
 
 
+def judged(docs: DataFrame, carried: Column, text_column: str) -> DataFrame:
+    """``carried``, the measurements and ``failures`` of every row."""
+    measured = docs.select(carried.alias("carried"), measure(F.coalesce(text_column, F.lit(""))).alias("m"))
+    rows = measured.select("carried", "m.words.*", "m.lines.*", "m.n_symbols")
+    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(0) for k, rule in enumerate(RULES.values())]
+    return rows.withColumn("failures", sum(bits[1:], bits[0]))
+
+
 def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, the measurements and ``failures``, whose bit k says that rule k failed.
 
@@ -86,10 +94,13 @@ def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     gives no rows. ``n_repeat_words`` counts the words in windows of eight
     that occur twice or more in the text.
     """
-    measured = docs.select(F.col(id_column), measure(F.coalesce(text_column, F.lit(""))).alias("m"))
-    rows = measured.select(id_column, "m.words.*", "m.lines.*", "m.n_symbols")
-    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(0) for k, rule in enumerate(RULES.values())]
-    return rows.withColumn("failures", sum(bits[1:], bits[0]))
+    return judged(docs, F.col(id_column), text_column).withColumnRenamed("carried", id_column)
+
+
+def passing(docs: DataFrame, policy: int | None = None, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, that a policy does not reject."""
+    rows = judged(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]), text_column)
+    return rows.where(~rejected(policy or CURRENT_POLICY)).select("carried.*")
 
 
 def rejected(policy: int = CURRENT_POLICY) -> Column:
