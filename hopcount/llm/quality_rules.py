@@ -29,7 +29,8 @@ BASE = ("few_words", "repeated_words")
 POLICIES = {
     1: BASE,
     2: (*BASE, "many_symbols", "duplicate_lines"),
-    3: tuple(RULES),
+    # Many good documents repeat headings or refrains, so repeated lines no longer reject.
+    3: (*BASE, "many_symbols", "short_words", "long_words"),
 }
 CURRENT_POLICY = 3
 

@@ -33,7 +33,7 @@ def test_ablation_counts_what_each_rule_rejects(documents):
     found = {r.rule: (r.failing, r.only_this) for r in ablation(rows, 2).collect()}
     assert found == {"few_words": (3, 2), "repeated_words": (1, 0), "many_symbols": (2, 0), "duplicate_lines": (0, 0)}
     assert rows.where(rejected(2)).count() == 4
-    assert set(POLICIES[1]) < set(POLICIES[2]) < set(POLICIES[3]) == set(RULES)
+    assert all(set(rules) <= set(RULES) for rules in POLICIES.values())
 
 
 def test_the_plan_runs_no_python(documents):
