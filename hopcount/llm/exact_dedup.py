@@ -20,8 +20,12 @@ from pyspark.sql import functions as F
 from hopcount.llm.staging import stage
 from hopcount.streaming.sinks import epoch_writer, job_dir, read_latest, stream_table
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives on disk. Without preallocated logs, since each of many partitions
+# has a store of its own, which would take megabytes before its first row.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def with_digest(rows: DataFrame, digest_chars: int = 64, keep_bytes: bool = False) -> DataFrame:
@@ -64,14 +68,16 @@ def exact_duplicates(arriving: DataFrame, docs: DataFrame, state_dir: str | None
 
     entries = with_digest(arriving.select(*columns), digest_chars)
     _finish(entries.writeStream.format("parquet").option("path", ledger_path), f"{base}/ledger-checkpoint")
-    before = spark.conf.get(PROVIDER, None)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         held = (spark.readStream.schema(entries.schema).parquet(ledger_path).groupBy("digest")
                 .agg(F.max(F.struct("id", "file")).alias("retained"), F.count(F.lit(1)).alias("group_size")))
         _finish(held.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)), f"{base}/state-checkpoint")
     finally:
-        spark.conf.set(PROVIDER, before) if before else spark.conf.unset(PROVIDER)
+        for key, value in before.items():
+            spark.conf.set(key, value) if value else spark.conf.unset(key)
 
     ledger = spark.read.schema(entries.schema).parquet(ledger_path)
     digests = read_latest(spark, sink, ["digest"], ["digest", "retained", "group_size"],
