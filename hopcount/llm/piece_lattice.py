@@ -30,7 +30,7 @@ SPACE = "▁"  # stands for a space within pieces
 LETTER, MARK = "[A-Za-zß-ɏ]", "[,.;:!?|]"
 WORD = re.compile(f"{SPACE}*{LETTER}+(?=[{SPACE}\n]|{MARK}|$)|{SPACE}*[^{SPACE}\n]+?(?=[{SPACE}\n]|$|(?<={LETTER}){MARK})|{SPACE}+|\n+")
 BEST = 3
-KNOWN_WORDS, KNOWN_CHARS = 700_000, 48
+KNOWN_WORDS, KNOWN_CHARS = 300_000, 48
 BYTES_BELOW_LOWEST = 10.0
 FLUSH_BYTES = 8_000_000
 
@@ -153,9 +153,20 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode(docs: DataFrame, model_file: str, n: int = BEST, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Up to ``n`` rows per row of ``docs``: id, ``rank`` from 1, ``score`` and
-    ``ids`` (signed 32-bit little-endian).
+@lru_cache(maxsize=2)
+def processor(model: bytes):
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=model)
+
+
+def text_of(own, ids: bytes) -> str:
+    return own.decode(np.frombuffer(ids, "<i4").tolist()) if ids else ""
+
+
+def encode(docs: DataFrame, model_file: str, n: int = BEST, with_text: bool = False, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Up to ``n`` rows per row of ``docs``: id, ``rank`` from 1, ``score``,
+    ``ids`` (signed 32-bit little-endian) and on request the ``text`` that they decode to.
 
     A text with fewer segmentations has fewer rows; a null or empty text has
     one without ids. Null ids and repeated rows are encoded each on its own;
@@ -165,20 +176,21 @@ def encode(docs: DataFrame, model_file: str, n: int = BEST, id_column: str = "do
     def segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = lattice(model)
         for batch in batches:
-            kinds = [batch.schema.field(0).type, pa.int32(), pa.float64(), pa.binary()]
+            fields = [pa.field("id", batch.schema.field(0).type), pa.field("rank", pa.int32()), pa.field("score", pa.float64()),
+                      pa.field("ids", pa.binary()), pa.field("text", pa.string())][:4 + with_text]
             rows, size = [], 0
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = own.encode(text.as_py(), n)
-                rows += [(key, rank, score, ids) for rank, (score, ids) in enumerate(found, 1)]
+                rows += [(key, rank, score, ids, *([text_of(own.processor, ids)] if with_text else [])) for rank, (score, ids) in enumerate(found, 1)]
                 size += sum(len(ids) for _, ids in found)
                 if size >= FLUSH_BYTES:
-                    yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["id", "rank", "score", "ids"])
+                    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=pa.schema(fields))
                     rows, size = [], 0
             if rows:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], ["id", "rank", "score", "ids"])
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), fields)], schema=pa.schema(fields))
 
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    return rows.mapInArrow(segment, f"id {kind}, rank int, score double, ids binary").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(segment, f"id {kind}, rank int, score double, ids binary" + ", text string" * with_text).withColumnRenamed("id", id_column)
 
 
 def decode(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -187,8 +199,8 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 
     @F.pandas_udf("string")
     def text(ids: pd.Series) -> pd.Series:
-        own = lattice(model).processor
-        return ids.map(lambda x: own.decode(np.frombuffer(x, "<i4").tolist()) if x else "")
+        own = processor(model)
+        return ids.map(lambda x: text_of(own, x))
 
     return encoded.withColumn("text", text("ids"))
 
@@ -196,6 +208,6 @@ def decode(encoded: DataFrame, model_file: str) -> DataFrame:
 def document_segmentations(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The best segmentations of all documents, with checksums of their ids and of the text that these decode to."""
     model_file = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
-    found = decode(encode(spark.read.parquet(f"{folder}/documents.parquet"), model_file), model_file)
+    found = encode(spark.read.parquet(f"{folder}/documents.parquet"), model_file, with_text=True)
     return found.select("doc_id", "rank", "score", (F.octet_length("ids") / 4).cast("long").alias("n_pieces"),
                         F.crc32("ids").alias("ids_crc32"), F.crc32("text").alias("text_crc32"))
