@@ -30,7 +30,7 @@ SPACE = "▁"  # stands for a space within pieces
 LETTER, MARK = "[A-Za-zß-ɏ]", "[,.;:!?|]"
 WORD = re.compile(f"{SPACE}*{LETTER}+(?=[{SPACE}\n]|{MARK}|$)|{SPACE}*[^{SPACE}\n]+?(?=[{SPACE}\n]|$|(?<={LETTER}){MARK})|{SPACE}+|\n+")
 BEST = 3
-KNOWN_WORDS, KNOWN_CHARS = 300_000, 48
+KNOWN_WORDS, KNOWN_CHARS = 900_000, 48
 BYTES_BELOW_LOWEST = 10.0
 FLUSH_BYTES = 8_000_000
 
@@ -126,17 +126,18 @@ class Lattice:
         one changes, as many of those with the nearest second choice would do
         at least as well, so only ``n - 1`` words need a search."""
         words = WORD.findall(self.processor.normalize(text))
-        chosen = [self.word(w) for w in words]
-        total = sum(score for _, score, _ in chosen)
-        near = heapq.nsmallest(n - 1, (i for i, c in enumerate(chosen) if c[2] < np.inf), key=lambda i: chosen[i][2])
+        known = self.known
+        parts, scores, behind = zip(*[known.get(w) or self.word(w) for w in words]) if words else ((), (), ())
+        total = sum(scores)
+        near = [i for i in heapq.nsmallest(n - 1, range(len(words)), key=behind.__getitem__) if behind[i] < np.inf]
         options: list[tuple[float, dict[int, tuple[int, ...]]]] = [(0.0, {})]
         for i in near:
             paths = self.best_of_word(words[i], n)
             options = heapq.nsmallest(n, ((loss + paths[0][0] - score, {**changed, i: ids} if k else changed)
                                           for loss, changed in options for k, (score, ids) in enumerate(paths)), key=lambda o: o[0])
-        parts, result = [ids for ids, _, _ in chosen], []
+        result = []
         for loss, changed in options:
-            own = parts.copy() if changed else parts
+            own = list(parts)
             for i, ids in changed.items():
                 own[i] = np.array(ids, "<i4").tobytes()
             result.append((total - loss, b"".join(own)))
