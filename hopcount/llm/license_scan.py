@@ -62,6 +62,9 @@ def training_rows(docs: DataFrame, most: int = SAMPLE_DOCUMENTS, id_column: str
                                     "text string, label double").select(words(F.col("text")).alias("words"), "label")
     known = notices.select("label", "words", F.explode(F.sequence(F.lit(0), F.size("words"))).alias("out")).select(
         F.filter("words", lambda w, i: i != F.col("out") - 1).alias("words"), "label", F.lit(False).alias("held_out"))
+    # A notice that lacks a word can be another family's.
+    owned = notices.select("words", F.col("label").alias("own"))
+    known = known.join(owned, "words", "left").where("own is null or own = label").drop("own")
     picked = docs.select(F.col(id_column).alias("id")).where("id is not null").orderBy(F.xxhash64("id")).limit(most)
     lines = (docs.select(F.col(id_column).alias("id"), text_column).join(F.broadcast(picked), "id")
              .select(F.explode(F.slice(F.split(text_column, "\n"), 1, 10)).alias("line"))

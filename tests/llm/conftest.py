@@ -1,10 +1,7 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
-
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 

@@ -1,7 +1,7 @@
 import hashlib
 from collections import defaultdict
 
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 from hopcount.llm.exact_dedup import exact_duplicates
 

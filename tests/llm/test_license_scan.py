@@ -1,7 +1,7 @@
 import re
 
 import pytest
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 from hopcount.llm.license_scan import MENTION, NOTICES, scan, train
 

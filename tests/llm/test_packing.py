@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 from tokenizers import Tokenizer
 
 from hopcount.llm.packing import ByteEncoder, pack, piece_lengths, write_buckets

@@ -1,7 +1,7 @@
 import re
 from collections import Counter
 
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 
 from hopcount.llm.quality_rules import POLICIES, RULES, ablation, ledger, mask, rejected

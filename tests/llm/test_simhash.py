@@ -2,7 +2,7 @@ import random
 import re
 
 import xxhash
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 from hopcount.llm.components import connected_components
 from hopcount.llm.simhash import fingerprint_links, near_duplicates, variant_masks

@@ -1,7 +1,7 @@
 import os
 
 import numpy as np
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 from hopcount.llm.linear import Logistic, fit_logistic
 from hopcount.llm.site_quality import FEATURES, fit_evidence, site_quality

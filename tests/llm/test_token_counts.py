@@ -2,7 +2,7 @@ import os
 import random
 
 import pytest
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 from tokenizers import Tokenizer
 
 from hopcount.llm.token_counts import count_spliced, count_tokens

@@ -1,7 +1,7 @@
 import random
 
 import numpy as np
-from odd_texts import ODD_TEXTS
+from llm.odd_texts import ODD_TEXTS
 
 from hopcount.llm.toxicity import CATEGORIES, fit_chain, score, train
 
