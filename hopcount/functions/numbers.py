@@ -14,7 +14,7 @@ MISSING_TOKENS = [
 
 # A plain decimal number: optional sign, digits with an optional fraction
 # (or a bare fraction), optional exponent. No spaces, grouping or symbols.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Sums are exact decimals; 38 digits with 10 after the point.
 SUM_TYPE = "decimal(38,10)"
@@ -35,7 +35,7 @@ def is_plain_number(cell: str | Column) -> Column:
 
 def is_integer_text(cell: str | Column) -> Column:
     """A plain number written without a point or an exponent."""
-    return F.coalesce(_col(cell).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    return F.coalesce(_col(cell).rlike(r"^[+-]?[0-9]+\z"), F.lit(False))
 
 
 def numeric_value(cell: str | Column) -> Column:

@@ -29,11 +29,6 @@ def processed_time(run_ts: str | None) -> Column:
     return F.date_format(run_timestamp(run_ts), "HH:mm-ss")
 
 
-def stage_loss(previous: Column, current: Column) -> Column:
-    """Signed rows lost at one hop: previous - current, 0 when the current copy is absent."""
-    return F.coalesce(F.coalesce(previous, F.lit(0)) - current, F.lit(0))
-
-
 def match_status(analytic: Column, warehouse: Column) -> Column:
     return F.when(analytic == warehouse, F.lit("Match")).otherwise(F.lit("Not Match"))
 

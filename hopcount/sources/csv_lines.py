@@ -5,16 +5,17 @@ newline. A CSV record normally is one line, but a quoted field may hold a
 newline, so a record can span several lines; lines that are empty or hold
 only spaces or tabs outside quotes are not records.
 
-Whether a line starts inside a quoted field depends on the parity of all
-quote characters before it in the same object (``""`` escapes add two, so
-parity is exact for well-formed CSV). That is a running sum over the whole
-object, and one object may hold a large share of all lines, so the sum is
-computed as a two-level scan instead of one window per object:
+Whether a line starts inside a quoted field depends on all lines before it in
+the same object. A quote opens a field only at the field's start, so a line is
+read for both cases, starting outside and inside quotes: it keeps the state,
+swaps it, or ends in one state either way. Such effects can be composed, and
+one object may hold a large share of all lines, so the state is computed as a
+two-level scan instead of one window per object:
 
 1. lines are cut into chunks of at most ``chunk_lines`` consecutive line
    numbers; a window per ``(object_id, chunk)`` gives in-chunk running values;
 2. one summary row per chunk is scanned per object (a small table) to give
-   each chunk its incoming quote parity and the number of records before it;
+   each chunk its incoming quote state and the number of records before it;
 3. the chunk offsets are joined back and combined with the in-chunk values.
 
 No task ever holds more than one chunk of one object, whatever the skew.
@@ -33,27 +34,52 @@ DEFAULT_CHUNK_LINES = 1 << 17
 FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"[^,]*|[^,]*)'
 
 
-def _quotes() -> Column:
-    return F.length("line") - F.length(F.regexp_replace("line", '"', ""))
+# Within quotes; then whole fields with their commas and a quoted field that the line leaves open.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+LEFT_OPEN = rf'(?:(?:"{QUOTED_TEXT}"[^,]*+|(?!")[^,]*+),)*+"{QUOTED_TEXT}\z'
+
+
+def _opens() -> Column:
+    """A line that starts outside quotes ends inside a quoted field."""
+    return F.col("line").contains('"') & F.col("line").rlike("^" + LEFT_OPEN)
+
+
+def _stays_open() -> Column:
+    """A line that starts inside quotes ends inside a quoted field, the same or a later one."""
+    return ~F.col("line").contains('"') | F.col("line").rlike(rf'^{QUOTED_TEXT}(?:\z|"[^,]*+,{LEFT_OPEN})')
+
+
+def _with_state(rows: DataFrame, keys: list[str], order: str, ends: tuple[str, str], states: tuple[str, str]) -> DataFrame:
+    """Adds the quote state (1 inside) before each row, for either state before
+    the first row of its group. ``ends``: the row's own end state for either start."""
+    outside, inside = map(F.col, ends)
+    before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    swaps = F.when((outside == 1) & (inside == 0), 1).otherwise(0)
+    rows = rows.select("*", F.coalesce(F.sum(swaps).over(before), F.lit(0)).alias("_swaps"))
+    fixed = F.last(F.when(outside == inside, F.struct(outside.alias("state"), F.col("_swaps").alias("swaps"))), ignorenulls=True)
+    rows = rows.select("*", fixed.over(before).alias("_fixed"))
+    since = (F.col("_fixed.state") + F.col("_swaps") - F.col("_fixed.swaps")) % 2
+    return rows.select("*", F.coalesce(since, F.col("_swaps") % 2).alias(states[0]),
+                       F.coalesce(since, (F.col("_swaps") + 1) % 2).alias(states[1])).drop("_swaps", "_fixed")
 
 
 def _spaces_only() -> Column:
-    return F.col("line").rlike(r"^[ \t]*$")
+    return F.col("line").rlike(r"^[ \t]*\z")
 
 
 def quote_profile(lines: DataFrame) -> DataFrame:
-    """Per object, from one aggregation over its lines: whether any line has an
-    odd number of quotes (only then can a quoted field span lines), its line
+    """Per object, from one aggregation over its lines: whether any line that
+    starts outside quotes leaves a field open (only then can one span lines), its line
     count, its empty or spaces-only lines, and its first other line."""
     return lines.groupBy("object_id").agg(
-        F.max((_quotes() % 2) == 1).alias("has_open_quotes"),
+        F.max(_opens()).alias("has_open_quotes"),
         F.count(F.lit(1)).alias("physical_lines"),
         F.count(F.when(_spaces_only(), 1)).alias("space_lines"),
         F.min(F.when(~_spaces_only(), F.col("line_no"))).alias("first_line_no"))
 
 
 def _split(lines: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Lines of objects without odd-quote lines (with their first non-blank line
+    """Lines of objects without open quotes (with their first non-blank line
     number), and lines of the other objects."""
     plain = lines.join(profile.where(~F.col("has_open_quotes")).select("object_id", "first_line_no"),
                        "object_id")
@@ -65,9 +91,9 @@ def object_stats(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Da
     """Per object: physical, blank and continuation lines, records and records
     spanning lines (the columns of :func:`line_stats`).
 
-    In an object where every line has an even number of quotes, every line
+    In an object where no line leaves a quoted field open, every line
     starts outside quotes, so its counts come straight from the quote profile.
-    Only objects with an odd-quote line go through the line scan.
+    Only other objects go through the line scan.
     """
     profile = quote_profile(lines)
     plain = profile.where(~F.col("has_open_quotes")).select(
@@ -82,7 +108,7 @@ def record_texts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Da
     """Record texts without positions: ``object_id, is_first, text``.
 
     ``is_first`` marks each object's first record (a header where the file has
-    one). Objects without odd-quote lines need no line scan: each non-blank
+    one). Objects without open quotes need no line scan: each non-blank
     line is one record.
     """
     profile = quote_profile(lines)
@@ -110,44 +136,45 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     * ``line_pos`` – 1-based position of the line in its object.
     """
     base = lines.select("*", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"),
-                        _quotes().cast("long").alias("_q"), _spaces_only().alias("_sp"))
+                        _opens().cast("int").alias("_e0"), _stays_open().cast("int").alias("_e1"), _spaces_only().alias("_sp"))
 
     in_chunk = Window.partitionBy("object_id", "_chunk").orderBy("line_no")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    parity_in_chunk = base.select("*", (F.coalesce(F.sum("_q").over(before), F.lit(0)) % 2).alias("_lp"))
-    local = parity_in_chunk.select(
+    local = _with_state(base, ["object_id", "_chunk"], "line_no", ("_e0", "_e1"), ("_l0", "_l1")).select(
         "*",
-        F.sum(F.when((F.col("_lp") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s0"),
-        F.sum(F.when((F.col("_lp") == 1) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s1"),
+        F.sum(F.when((F.col("_l0") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s0"),
+        F.sum(F.when((F.col("_l1") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s1"),
         F.row_number().over(in_chunk).alias("_i"))
 
-    # One row per chunk: its quote parity and its record starts under either
-    # incoming parity. The grouping keys match the window's partitioning.
+    # One row per chunk: its end state and its record starts under either
+    # incoming state. The grouping keys match the window's partitioning.
+    def end(start: str) -> Column:
+        return F.max_by(F.when(F.col(start) == 0, F.col("_e0")).otherwise(F.col("_e1")), "line_no")
+
     chunks = (local.groupBy("object_id", "_chunk")
-              .agg((F.sum("_q") % 2).alias("_cq"),
+              .agg(end("_l0").alias("_x0"), end("_l1").alias("_x1"),
                    F.max("_s0").alias("_c0"),
                    F.max("_s1").alias("_c1"),
                    F.count(F.lit(1)).alias("_cn")))
     per_object = Window.partitionBy("object_id").orderBy("_chunk")
     prior = per_object.rowsBetween(Window.unboundedPreceding, -1)
-    parity = chunks.select("*", (F.coalesce(F.sum("_cq").over(prior), F.lit(0)) % 2).alias("_p"))
-    offsets = parity.select(
+    entered = _with_state(chunks, ["object_id"], "_chunk", ("_x0", "_x1"), ("_p", "_unused"))
+    offsets = entered.select(
         "object_id", "_chunk", "_p",
         F.coalesce(F.sum(F.when(F.col("_p") == 0, F.col("_c0")).otherwise(F.col("_c1"))).over(prior),
                    F.lit(0)).alias("_b"),
         F.coalesce(F.sum("_cn").over(prior), F.lit(0)).alias("_lb"))
 
-    start_parity = (F.col("_p") + F.col("_lp")) % 2
+    start = F.when(F.col("_p") == 0, F.col("_l0")).otherwise(F.col("_l1"))
     joined = local.join(offsets, ["object_id", "_chunk"])
     kept = [c for c in joined.columns
-            if c not in ("_chunk", "_q", "_sp", "_lp", "_s0", "_s1", "_i", "_p", "_b", "_lb")]
+            if c not in ("_chunk", "_e0", "_e1", "_sp", "_l0", "_l1", "_s0", "_s1", "_i", "_p", "_b", "_lb")]
     return joined.select(
         *kept,
-        (start_parity == 1).alias("in_quote"),
-        ((start_parity == 0) & F.col("_sp")).alias("blank"),
-        ((start_parity == 0) & ~F.col("_sp")).alias("is_start"),
-        (((start_parity + F.col("_q")) % 2) == 1).alias("ends_open"),
+        (start == 1).alias("in_quote"),
+        ((start == 0) & F.col("_sp")).alias("blank"),
+        ((start == 0) & ~F.col("_sp")).alias("is_start"),
+        (F.when(start == 0, F.col("_e0")).otherwise(F.col("_e1")) == 1).alias("ends_open"),
         (F.col("_b") + F.when(F.col("_p") == 0, F.col("_s0")).otherwise(F.col("_s1"))).cast("long").alias("record_no"),
         (F.col("_lb") + F.col("_i")).cast("long").alias("line_pos"))
 

@@ -26,8 +26,10 @@ def read_jdbc(spark: SparkSession, url: str, dbtable: str, *, driver: str | None
     return reader.load()
 
 
-def audit_subquery(table: str, payload_as_text: str = "CAST({c} AS VARCHAR(32672))") -> str:
-    """Subquery selecting the audit columns with the payload as text."""
+def audit_subquery(table: str, payload_as_text: str = "CAST({c} AS TEXT)") -> str:
+    """Subquery selecting the audit columns with the payload as text.
+
+    ``payload_as_text`` is for databases whose unbounded text type has another name."""
     payload = payload_as_text.format(c='"payload"')
     return (f'(SELECT "id", "timestamp", "api_name", {payload} AS "payload" '
             f"FROM {table}) audit_src")

@@ -31,6 +31,12 @@ def test_quoted_newline_and_escaped_quote(spark):
     assert out[1][0][0] == '1,"x\ny"'
 
 
+def test_a_quote_within_an_unquoted_field_is_text(spark):
+    out = parse(spark, {1: '1,19" wheel,3\n2,b,4\n3,c,5\n', 2: '1,a"\n2,"x"y"\nz",3" "\n4,"p\nq"r,s"\n5,t\n'}, chunk_lines=20)
+    assert [c for _, c, _ in out[1]] == [["1", '19" wheel', "3"], ["2", "b", "4"], ["3", "c", "5"]]
+    assert len(C.object_stats(lines_frame(spark, {1: '1,19" wheel,3\n2,b,4\n3,c,5\n'})).where("parsed_records = 3").collect()) == 1
+
+
 def test_field_counts_of_ragged_rows(spark):
     out = parse(spark, {1: "1,a,b,c\n2\n3,c\n"})
     assert [n for _, _, n in out[1]] == [4, 1, 2]
@@ -58,22 +64,26 @@ def brute_force_records(text):
 cell = st.text(alphabet='ab ,"\n', max_size=5)
 
 
-def render(rows):
+def render(rows, bare=False):
+    """CSV text. With ``bare``, cells whose quotes come after their start stay unquoted."""
+    def plain(c):
+        return not any(ch in c for ch in ',"\n') or (bare and not c.startswith('"') and "," not in c and "\n" not in c)
+
     lines = []
     for row in rows:
         if row is None:
             lines.append(" ")
             continue
-        lines.append(",".join('"' + c.replace('"', '""') + '"' if any(ch in c for ch in ',"\n') else c
+        lines.append(",".join(c if plain(c) else '"' + c.replace('"', '""') + '"'
                               for c in row))
     return "\n".join(lines) + "\n"
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.lists(cell, min_size=2, max_size=3)), min_size=1, max_size=8),
-       st.integers(min_value=1, max_value=4))
-def test_matches_brute_force_parser_across_chunks(spark, rows, chunk):
-    text = render(rows)
+       st.integers(min_value=1, max_value=4), st.booleans())
+def test_matches_brute_force_parser_across_chunks(spark, rows, chunk, bare):
+    text = render(rows, bare)
     expected = brute_force_records(text)
     got = parse(spark, {1: text}, chunk_lines=chunk * 10)[1]
     assert [c for _, c, _ in got] == expected

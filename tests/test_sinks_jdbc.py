@@ -32,7 +32,8 @@ def test_audit_rows_through_derby(spark, scratch_dir):
     src = spark.createDataFrame(rows, "id bigint, timestamp timestamp, api_name string, payload string")
     url = f"jdbc:derby:{os.path.join(scratch_dir, 'auditdb')};create=true"
     src.write.format("jdbc").option("url", url).option("dbtable", "audit_logs").mode("overwrite").save()
-    rows = audit.ingest_audit_log_jdbc(spark, url, "audit_logs", id_bounds=(1, 3), num_partitions=2)
+    rows = audit.ingest_audit_log_jdbc(spark, url, "audit_logs", id_bounds=(1, 3), num_partitions=2,
+                                       payload_as_text="CAST({c} AS VARCHAR(32672))")  # the most that Derby can cast to
     audit.append_audit_log(rows, "audit_copy")
     audit.append_audit_log(rows, "audit_copy")
     assert spark.table("audit_copy").count() == 6
