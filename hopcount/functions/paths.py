@@ -33,7 +33,7 @@ def folder_date(folder_col: str | Column) -> Column:
 def yyyymmdd(text: str | Column) -> Column:
     """Date from ``yyyyMMdd`` text, null unless it is exactly a valid date."""
     t = _col(text)
-    return F.when(t.rlike(r"^[0-9]{8}$"), F.try_to_date(t, "yyyyMMdd"))
+    return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
 
 
 def name_date(name: str | Column) -> Column:

@@ -145,19 +145,31 @@ def numeric_sums(named: DataFrame, keys: list[str]) -> DataFrame:
     A column is numeric when every cell that is not missing is a plain decimal
     number. Its sum is exact; it is written as an integer when no cell is
     missing and none has a point or exponent. Returns ``keys`` plus ordinal,
-    column_name, sum_value for numeric columns only.
+    column_name, sum_value for numeric columns only. A number of more than
+    ``N.SIDE_DIGITS`` digits on one side of its point is an error that names
+    its file and column.
     """
     v = F.col("value")
     missing = N.is_missing(v)
-    agg = (named.groupBy(*keys, "ordinal", "column_name").agg(
+    groups = range(2 * N.SIDE_GROUPS)
+    cells = named.select(*keys, "ordinal", "column_name", "value",
+                         F.when(~missing & N.is_long_number(v), N.digit_groups(v)).alias("_groups"))
+    agg = cells.groupBy(*keys, "ordinal", "column_name").agg(
         F.bool_and(missing | N.is_plain_number(v)).alias("_numeric"),
         F.bool_or(missing).alias("_any_missing"),
         F.bool_and(missing | N.is_integer_text(v)).alias("_all_int"),
-        F.sum(F.when(~missing, N.numeric_value(v))).alias("_sum")))
+        F.bool_or(~missing & N.is_long_number(v) & F.col("_groups").isNull()).alias("_too_long"),
+        F.sum(F.when(~missing, N.short_value(v))).alias("_short"),
+        F.array(*[F.sum(F.col("_groups")[i]) for i in groups]).alias("_long"))
+    # The short numbers' total joins the groups where there are any.
+    short = F.col("_short").cast("string")
+    joined = F.zip_with("_long", N.digit_groups(F.coalesce(short, F.lit("0"))), lambda a, b: (a + b).cast("decimal(38,0)"))
+    total = (F.when(F.col("_too_long"), F.raise_error(F.concat_ws(
+                " ", F.lit("a number is too long to be summed:"), *keys, "column_name")))
+             .when(F.col("_long")[0].isNotNull(), N.long_total(joined)).otherwise(short))
     return (agg.where("_numeric")
             .select(*keys, "ordinal", "column_name",
-                    N.format_sum(F.col("_sum"), ~F.col("_any_missing") & F.col("_all_int"))
-                    .alias("sum_value")))
+                    N.format_sum(total, ~F.col("_any_missing") & F.col("_all_int")).alias("sum_value")))
 
 
 def sums_array(sums: DataFrame, keys: list[str]) -> DataFrame:
@@ -186,7 +198,7 @@ def observed_widths(file_recs: DataFrame, keys: list[str]) -> DataFrame:
 
 # ---------------------------------------------------------------- sidecars
 
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
 def sidecar_totals(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:

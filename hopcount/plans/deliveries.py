@@ -42,7 +42,7 @@ def folder_as_date(cadence_col: F.Column) -> F.Column:
     """Date a delivery folder stands for: ``yyyyMMdd``, or for monthly feeds also
     ``yyyyMM`` (the first of the month)."""
     f = F.col("folder")
-    monthly = F.when((cadence_col == "MONTHLY") & f.rlike(r"^[0-9]{6}$"),
+    monthly = F.when((cadence_col == "MONTHLY") & f.rlike(r"^[0-9]{6}\z"),
                      P.yyyymmdd(F.concat(f, F.lit("01"))))
     return F.coalesce(P.yyyymmdd(f), monthly)
 

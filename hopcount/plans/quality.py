@@ -60,8 +60,9 @@ def zone_column_sum_compare(spark: SparkSession, folder: str) -> DataFrame:
     ana = (sums.where(F.col("zone") == "ANALYTIC")
            .select("dataset", "path", "column_name", F.col("sum_value").alias("analytic_sum")))
     joined = cert.join(ana, ["dataset", "path", "column_name"], "full").join(both, ["dataset", "path"], "left_semi")
-    equal = F.coalesce(F.col("cert_sum").try_cast(N.SUM_TYPE) ==
-                       F.col("analytic_sum").try_cast(N.SUM_TYPE), F.lit(False))
+    # A sum is written in one way, but for the ``.0`` of whole decimals.
+    cert_value, analytic_value = (F.regexp_replace(c, r"\.0\z", "") for c in ("cert_sum", "analytic_sum"))
+    equal = F.coalesce(cert_value == analytic_value, F.lit(False))
     return joined.select("dataset", "path", "column_name", "cert_sum", "analytic_sum", equal.alias("equal"))
 
 
@@ -331,13 +332,13 @@ def validate_delivery_rows(spark: SparkSession, folder: str) -> DataFrame:
     checks = [
         ("Failed null check", (has("veh_id") & N.is_missing(cell("veh_id"))) |
          (has("veh_code") & N.is_missing(cell("veh_code"))) | (F.size("_cells") < F.col("column_count"))),
-        ("Failed CapCode value", present("veh_code") & ~cell("veh_code").rlike(r"^[A-Z0-9]{10}$")),
-        ("Failed CapId value", present("veh_id") & ~cell("veh_id").rlike(r"^[1-9][0-9]*$")),
+        ("Failed CapCode value", present("veh_code") & ~cell("veh_code").rlike(r"^[A-Z0-9]{10}\z")),
+        ("Failed CapId value", present("veh_id") & ~cell("veh_id").rlike(r"^[1-9][0-9]*\z")),
         ("Failed year column value", present("model_year") &
-         ~F.coalesce(cell("model_year").rlike(r"^[0-9]{4}$") &
+         ~F.coalesce(cell("model_year").rlike(r"^[0-9]{4}\z") &
                      cell("model_year").try_cast("int").between(1900, 2100), F.lit(False))),
-        ("Failed plate column value", present("plate") & ~cell("plate").rlike(r"^[0-9]{2}$")),
-        ("Failed Volume check", present("volume") & ~cell("volume").rlike(r"^[0-9]+$")),
+        ("Failed plate column value", present("plate") & ~cell("plate").rlike(r"^[0-9]{2}\z")),
+        ("Failed Volume check", present("volume") & ~cell("volume").rlike(r"^[0-9]+\z")),
     ]
     repeats = (recs.groupBy("dataset", "zone", "path", "text").agg(F.count(F.lit(1)).alias("_copies")))
     recs = recs.join(repeats, ["dataset", "zone", "path", "text"])

@@ -1,5 +1,10 @@
 """Control sums, numeric tests and path fields."""
 
+from decimal import Decimal, localcontext
+
+import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from hopcount.functions import numbers as N
 from hopcount.functions import paths as P
@@ -18,9 +23,34 @@ def test_sum_formats(spark):
     assert got == {"c1": "3", "c2": "1.0", "c3": "3.5", "c5": "0.0", "c6": "-99.75"}
 
 
+def test_sums_of_long_numbers_are_exact(spark):
+    got = sums_of(spark, [["1e30", "2.5"], ["0.123456789012"], ["9" * 32, "1"], ["-1e-40", "1"], ["-5e29", "1e2", "NA"],
+                          ["0e999", "-0.00"], ["1" + "0" * 55, "-1"], ["-" + "9" * 40, "-1"]])
+    assert got == {"c1": "1" + "0" * 29 + "2.5", "c2": "0.123456789012", "c3": "1" + "0" * 32, "c4": "0." + "9" * 40,
+                   "c5": "-4" + "9" * 27 + "00.0", "c6": "0.0", "c7": "9" * 55, "c8": "-1" + "0" * 40}
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.tuples(st.integers(-10 ** 33, 10 ** 33), st.integers(-20, 20)), min_size=1, max_size=6),
+                min_size=1, max_size=12))
+def test_sums_match_python_decimals(spark, columns):
+    texts = [[f"{digits}e{exponent}" for digits, exponent in column] for column in columns]
+    with localcontext() as context:
+        context.prec = 200
+        want = [sum(map(Decimal, column), Decimal(0)) for column in texts]
+    got = sums_of(spark, texts)
+    assert [Decimal(got[f"c{i + 1}"]) for i in range(len(columns))] == want
+
+
+def test_number_too_long_to_sum_is_an_error(spark):
+    with pytest.raises(Exception, match="too long to be summed: f c1"):
+        sums_of(spark, [["1e300"]])
+    assert sums_of(spark, [["1e300", "x"]]) == {}
+
+
 def test_numbers_with_junk_are_not_numeric(spark):
-    df = spark.createDataFrame([("£12499.00",), ("12,499.00",), ("TBC",), (" 12",), ("12.",), (".5",)], "v string")
-    assert [r[0] for r in df.select(N.is_plain_number("v")).collect()] == [False, False, False, False, True, True]
+    df = spark.createDataFrame([("£12499.00",), ("12,499.00",), ("TBC",), (" 12",), ("5\n",), ("12.",), (".5",)], "v string")
+    assert [r[0] for r in df.select(N.is_plain_number("v")).collect()] == [False] * 5 + [True] * 2
 
 
 def test_path_fields(spark):
