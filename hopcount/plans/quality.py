@@ -9,8 +9,6 @@ file's records are ever gathered into one group.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from hopcount.functions import numbers as N
 from hopcount.functions import paths as P
 from hopcount.operators import measures as M
 from hopcount.operators import routing
-from hopcount.plans.reconcile import ZoneCopies
+from hopcount.plans.reconcile import ZoneCopies, in_zones
 from hopcount.sources import csv_lines as C
 from hopcount.sources.tables import FeedTables, config_broadcast, config_select
 
@@ -26,8 +24,9 @@ ALL_ZONES = ("RAW", "CERT", "ANALYTIC")
 HOPS = (("RAW", "CERT"), ("CERT", "ANALYTIC"))
 
 
-def _copies(spark: SparkSession, folder: str) -> ZoneCopies:
-    return ZoneCopies(FeedTables(spark, folder))
+def _copies(spark: SparkSession, folder: str, *zones: str) -> ZoneCopies:
+    """Routed copies, of the given zones only if there are any."""
+    return ZoneCopies(FeedTables(spark, folder), in_zones(*zones) if zones else None)
 
 
 def _laid_out(copies: ZoneCopies) -> DataFrame:
@@ -47,12 +46,12 @@ def named_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_column_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Control sums of the numeric columns of every ANALYTIC copy."""
-    return _copies(spark, folder).sums(("ANALYTIC",)).select("path", "ordinal", "column_name", "sum_value")
+    return _copies(spark, folder, "ANALYTIC").sums(("ANALYTIC",)).select("path", "ordinal", "column_name", "sum_value")
 
 
 def zone_column_sum_compare(spark: SparkSession, folder: str) -> DataFrame:
     """CERT and ANALYTIC control sums side by side for paths with both copies."""
-    c = _copies(spark, folder)
+    c = _copies(spark, folder, "CERT", "ANALYTIC")
     sums = c.sums(("CERT", "ANALYTIC"))
     both = (c.aligned.where(F.col("in_CERT") & F.col("in_ANALYTIC")).select("dataset", "path"))
     cert = (sums.where(F.col("zone") == "CERT")
@@ -145,22 +144,25 @@ def _text_counts(copies: ZoneCopies, zones: tuple[str, ...]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n"))
 
 
+def _text_counts_by_zone(copies: ZoneCopies) -> DataFrame:
+    """Occurrences of each record text in every zone's copy of a path, side by
+    side; null where the zone has no copy. One grouping serves both hops."""
+    flags = copies.routed.groupBy("dataset", "path").agg(
+        *[F.bool_or(F.col("zone") == z).alias(f"in_{z}") for z in ALL_ZONES])
+    counts = copies.texts(ALL_ZONES, laid_out=False).groupBy("dataset", "path", F.col("text").alias("record")).agg(
+        *[F.count(F.when(F.col("zone") == z, 1)).alias(z) for z in ALL_ZONES])
+    return counts.join(flags, ["dataset", "path"]).select(
+        "dataset", "path", "record", *[F.when(F.col(f"in_{z}"), F.col(z)).alias(z) for z in ALL_ZONES])
+
+
 def lost_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that occur more often in the earlier copy of a hop than in the later one."""
-    c = _copies(spark, folder)
-    counts = _text_counts(c, ALL_ZONES)
-    out = []
-    for before, after in HOPS:
-        both = c.aligned.where(F.col(f"in_{before}") & F.col(f"in_{after}")).select("dataset", "path")
-        early = counts.where(F.col("zone") == before).select("dataset", "path", "record", F.col("n").alias("_e"))
-        late = counts.where(F.col("zone") == after).select("dataset", "path", "record", F.col("n").alias("_l"))
-        diff = (early.join(both, ["dataset", "path"], "left_semi")
-                .join(late, ["dataset", "path", "record"], "left")
-                .withColumn("lost", F.col("_e") - F.coalesce("_l", F.lit(0)))
-                .where(F.col("lost") > 0)
-                .select("dataset", "path", F.lit(f"{before}->{after}").alias("hop"), "record", "lost"))
-        out.append(diff)
-    return reduce(DataFrame.unionByName, out)
+    hops = F.array(*[F.struct(F.lit(f"{before}->{after}").alias("hop"), (F.col(before) - F.col(after)).alias("lost"))
+                     for before, after in HOPS])
+    return (_text_counts_by_zone(_copies(spark, folder))
+            .select("dataset", "path", "record", F.inline(hops))
+            .where(F.col("lost") > 0)
+            .select("dataset", "path", "hop", "record", "lost"))
 
 
 def duplicate_records_per_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,28 +173,23 @@ def duplicate_records_per_file(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def zone_content_equal(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether consecutive zone copies hold the same multiset of records."""
+    """Whether consecutive zone copies hold the same multiset of records; null without both copies."""
     c = _copies(spark, folder)
-    counts = _text_counts(c, ALL_ZONES)
-    a = c.aligned
-    result = a.select("dataset", "path", "in_RAW", "in_CERT", "in_ANALYTIC")
-    for (before, after), name in zip(HOPS, ("raw_eq_cert", "cert_eq_analytic")):
-        early = counts.where(F.col("zone") == before).select("dataset", "path", "record", F.col("n").alias("_e"))
-        late = counts.where(F.col("zone") == after).select("dataset", "path", "record", F.col("n").alias("_l"))
-        differs = (early.join(late, ["dataset", "path", "record"], "full")
-                   .where(~F.coalesce(F.col("_e") == F.col("_l"), F.lit(False)))
-                   .select("dataset", "path").distinct().withColumn(f"_d_{name}", F.lit(True)))
-        result = result.join(differs, ["dataset", "path"], "left").withColumn(
-            name, F.when(F.col(f"in_{before}") & F.col(f"in_{after}"),
-                         F.col(f"_d_{name}").isNull()))
-    return result.select("dataset", "path", "raw_eq_cert", "cert_eq_analytic")
+    names = {"raw_eq_cert": HOPS[0], "cert_eq_analytic": HOPS[1]}
+    differs = _text_counts_by_zone(c).groupBy("dataset", "path").agg(
+        *[F.bool_or(F.col(before) != F.col(after)).alias(f"_{name}") for name, (before, after) in names.items()])
+    both = c.routed.groupBy("dataset", "path").agg(
+        *[(F.bool_or(F.col("zone") == before) & F.bool_or(F.col("zone") == after)).alias(name)
+          for name, (before, after) in names.items()])
+    return both.join(differs, ["dataset", "path"], "left").select(
+        "dataset", "path", *[F.when(F.col(name), ~F.coalesce(f"_{name}", F.lit(False))).alias(name) for name in names])
 
 
 # ------------------------------------------------------------ sidecars and deliveries
 
 def source_count_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Routed RAW files whose declared total differs from their record count."""
-    c = _copies(spark, folder)
+    c = _copies(spark, folder, "RAW")
     raw = c.measured.where(F.col("zone") == "RAW").select("dataset", "path", "records")
     ctl = c.control.where(F.col("status").isin("ok", "conflict"))
     return (raw.join(ctl, "path")
@@ -218,7 +215,7 @@ def _content_fingerprints(copies: ZoneCopies, files: DataFrame) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
     """File names delivered at two or more RAW paths, with folders and distinct contents."""
-    c = _copies(spark, folder)
+    c = _copies(spark, folder, "RAW")
     raw = c.routed.where((F.col("zone") == "RAW") & ~P.is_reject_path("path"))
     fp = _content_fingerprints(c, raw)
     return (raw.join(fp, "object_id")
@@ -230,7 +227,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def volume_anomaly_flags(spark: SparkSession, folder: str, low: float = 0.5, high: float = 2.0) -> DataFrame:
     """RAW files far below or above the median volume of their table under their root."""
-    c = _copies(spark, folder)
+    c = _copies(spark, folder, "RAW")
     raw = (c.measured.where(F.col("zone") == "RAW")
            .select(P.delivery_root("path").alias("root"), "path", "target_table", "records"))
     med = (raw.groupBy("root", "target_table")

@@ -56,6 +56,11 @@ def append_report_inferred(report: DataFrame, table: str) -> None:
     sinks.append_inferred(report, table)
 
 
+def in_zones(*zones: str) -> Callable[[DataFrame], DataFrame]:
+    """Narrows routed copies to those of the given zones."""
+    return lambda copies: copies.where(F.col("zone").isin(*zones))
+
+
 @dataclass
 class ZoneCopies:
     """Routed copies of every zone with their measures, computed once."""
@@ -201,11 +206,11 @@ def _from_raw_all(copies: ZoneCopies, run_ts: str | None) -> DataFrame:
     return _report(aligned, copies, run_ts, verdict_on_lines=False, raw_required=True)
 
 
-def reconcile_from_raw_frame(tables: FeedTables, run_ts: str | None = None,
-                             with_path: bool = False) -> DataFrame:
+def reconcile_from_raw_frame(tables: FeedTables, run_ts: str | None = None, with_path: bool = False,
+                             restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One report row per routed RAW data file whose sidecar total is usable and
     whose table has a layout."""
-    rows = _from_raw_all(ZoneCopies(tables), run_ts).where(
+    rows = _from_raw_all(ZoneCopies(tables, restrict), run_ts).where(
         (F.col("_control_status") != "missing") & F.col("_has_layout"))
     return rows.select(*REPORT_COLUMNS, *(["PATH"] if with_path else []))
 
@@ -226,12 +231,14 @@ def reconcile_any_zone_frame(tables: FeedTables, run_ts: str | None = None,
                              restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One report row per routed data file path present in any zone; the
     verdict compares the ANALYTIC copy's line count with the table count."""
-    copies = ZoneCopies(tables, restrict)
-    aligned = copies.aligned
-    if key_rules is not None:
-        rules = routing.datasets(tables.feed_routes).where(F.col("key_rule").isin(*key_rules))
-        aligned = aligned.join(rules.select("dataset"), "dataset", "left_semi")
-    rows = _report(aligned, copies, run_ts, verdict_on_lines=True, raw_required=False)
+    def narrowed(routed: DataFrame) -> DataFrame:
+        if key_rules is not None:
+            rules = routing.datasets(tables.feed_routes).where(F.col("key_rule").isin(*key_rules))
+            routed = routed.join(rules.select("dataset"), "dataset", "left_semi")
+        return restrict(routed) if restrict is not None else routed
+
+    copies = ZoneCopies(tables, narrowed if key_rules is not None else restrict)
+    rows = _report(copies.aligned, copies, run_ts, verdict_on_lines=True, raw_required=False)
     return rows.select(*REPORT_COLUMNS, *(["PATH"] if with_path else []))
 
 
@@ -261,11 +268,8 @@ def reconcile_latest_delivery(spark: SparkSession, folder: str, run_ts: str | No
 
     tables = FeedTables(spark, folder)
     latest = latest_delivery_frame(tables.zone_objects).select("root", "latest_folder")
-    rows = reconcile_from_raw_frame(tables, run_ts, with_path=True)
-    keyed = rows.withColumn("root", P.delivery_root("PATH")).withColumn("_folder", P.folder("PATH"))
-    return (keyed.join(latest, "root")
-            .where(F.col("_folder") == F.col("latest_folder"))
-            .select(*REPORT_COLUMNS))
+    in_latest = (P.delivery_root("path") == F.col("root")) & (F.col("folder") == F.col("latest_folder"))
+    return reconcile_from_raw_frame(tables, run_ts, restrict=lambda copies: copies.join(latest, in_latest, "left_semi"))
 
 
 def reconcile_by_filename(spark: SparkSession, folder: str, run_ts: str | None = None) -> DataFrame:

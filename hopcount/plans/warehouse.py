@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hopcount.plans.reconcile import ZoneCopies
+from hopcount.plans.reconcile import ZoneCopies, in_zones
 from hopcount.sources.tables import FeedTables
 
 
@@ -19,7 +19,7 @@ def _analytic_uris(copies: ZoneCopies) -> DataFrame:
 def warehouse_match_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Each ANALYTIC copy against the warehouse rows loaded from it."""
     t = FeedTables(spark, folder)
-    files = _analytic_uris(ZoneCopies(t))
+    files = _analytic_uris(ZoneCopies(t, in_zones("ANALYTIC")))
     loads = (t.warehouse_rows.where(F.col("source_uri").isNotNull())
              .groupBy(F.col("source_uri").alias("uri"), "target_table")
              .agg(F.count(F.lit(1)).alias("loaded_rows"),
@@ -53,7 +53,7 @@ def warehouse_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
 def warehouse_orphan_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Warehouse row groups whose source is not a routed ANALYTIC file of their table."""
     t = FeedTables(spark, folder)
-    files = _analytic_uris(ZoneCopies(t)).select("uri", F.col("target_table").alias("_file_table")).distinct()
+    files = _analytic_uris(ZoneCopies(t, in_zones("ANALYTIC"))).select("uri", F.col("target_table").alias("_file_table")).distinct()
     groups = (t.warehouse_rows.where(F.col("source_uri").isNotNull())
               .groupBy("target_table", "source_uri").agg(F.count(F.lit(1)).alias("rows")))
     per_uri = files.groupBy("uri").agg(F.collect_set("_file_table").alias("_tables"))

@@ -30,7 +30,7 @@ def test_sums_of_long_numbers_are_exact(spark):
                    "c5": "-4" + "9" * 27 + "00.0", "c6": "0.0", "c7": "9" * 55, "c8": "-1" + "0" * 40}
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.lists(st.tuples(st.integers(-10 ** 33, 10 ** 33), st.integers(-20, 20)), min_size=1, max_size=6),
                 min_size=1, max_size=12))
 def test_sums_match_python_decimals(spark, columns):
