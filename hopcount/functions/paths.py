@@ -69,6 +69,14 @@ def delivery_root(path: str | Column) -> Column:
     return F.when(pos > 0, F.substring(p, F.lit(1), pos + F.lit(6)))
 
 
+def delivery(path: str | Column) -> Column:
+    """Path prefix up to and including the folder below the first ``/Files/``;
+    null for a file that lies in no such folder."""
+    p = _col(path)
+    below = F.substring(p, F.length(delivery_root(p)) + 1, F.length(p))
+    return F.when(below.contains("/"), F.concat(delivery_root(p), F.substring_index(below, "/", 1)))
+
+
 def root_cadence(root: str | Column) -> Column:
     """Path segment before ``Files`` in a delivery root (``DAILY`` or ``MONTHLY``)."""
     parts = F.split(_col(root), "/")

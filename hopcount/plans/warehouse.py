@@ -16,11 +16,9 @@ def _analytic_uris(copies: ZoneCopies) -> DataFrame:
                     F.concat_ws("/", "bucket", "path").alias("uri")))
 
 
-def warehouse_match_by_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ANALYTIC copy against the warehouse rows loaded from it."""
-    t = FeedTables(spark, folder)
-    files = _analytic_uris(ZoneCopies(t, in_zones("ANALYTIC")))
-    loads = (t.warehouse_rows.where(F.col("source_uri").isNotNull())
+def match_loads(files: DataFrame, warehouse_rows: DataFrame) -> DataFrame:
+    """``files`` (uri, target_table, records) with the rows loaded from each and a status."""
+    loads = (warehouse_rows.where(F.col("source_uri").isNotNull())
              .groupBy(F.col("source_uri").alias("uri"), "target_table")
              .agg(F.count(F.lit(1)).alias("loaded_rows"),
                   F.count_distinct("record_no").alias("distinct_records"),
@@ -32,11 +30,38 @@ def warehouse_match_by_file(spark: SparkSession, folder: str) -> DataFrame:
               .when((loaded == distinct) & (distinct == F.col("records")), F.lit("match"))
               .when((distinct == F.col("records")) & (distinct < loaded), F.lit("duplicated"))
               .otherwise(F.lit("mismatch")))
-    return j.select("dataset", "path", "target_table", F.col("records").alias("analytic_records"),
-                    loaded.cast("long").alias("loaded_rows"), distinct.cast("long").alias("distinct_records"),
+    return j.select(*files.columns, loaded.cast("long").alias("loaded_rows"),
+                    distinct.cast("long").alias("distinct_records"),
                     F.coalesce("loads", F.lit(0)).cast("long").alias("loads"), status.alias("status"))
 
 
+def warehouse_match_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ANALYTIC copy against the warehouse rows loaded from it."""
+    t = FeedTables(spark, folder)
+    files = _analytic_uris(ZoneCopies(t, in_zones("ANALYTIC")))
+    return (match_loads(files, t.warehouse_rows).withColumnRenamed("records", "analytic_records")
+            .select("dataset", "path", "target_table", "analytic_records", "loaded_rows", "distinct_records",
+                    "loads", "status"))
+
+
+def warehouse_load_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours from a file's arrival in ANALYTIC to its first load, per table and month of arrival.
+
+    Reads no file content. A file loaded before it arrived has a negative lag;
+    one never loaded counts in ``files`` only."""
+    t = FeedTables(spark, folder)
+    files = (ZoneCopies(t, in_zones("ANALYTIC")).routed
+             .select("target_table", "object_id", "updated_at", F.concat_ws("/", "bucket", "path").alias("source_uri"))
+             .distinct())
+    first = (t.warehouse_rows.where(F.col("source_uri").isNotNull())
+             .groupBy("target_table", "source_uri").agg(F.min("load_ts").alias("_first")))
+    hours = (F.unix_micros("_first") - F.unix_micros("updated_at")) / F.lit(3_600_000_000)
+    return (files.join(first, ["target_table", "source_uri"], "left").withColumn("_hours", hours.cast("double"))
+            .groupBy("target_table", F.date_format("updated_at", "yyyy-MM").alias("month"))
+            .agg(F.count(F.lit(1)).alias("files"), F.count("_hours").alias("loaded_files"),
+                 F.avg("_hours").alias("avg_hours"), F.min("_hours").alias("min_hours"), F.max("_hours").alias("max_hours")))
+
+
 def warehouse_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Load batches holding identical rows more than once."""
     w = FeedTables(spark, folder).warehouse_rows

@@ -113,6 +113,11 @@ class FeedTables:
     def warehouse_rows(self) -> DataFrame:
         return self.table("warehouse_rows")
 
+    @cached_property
+    def resent_sidecars(self) -> DataFrame:
+        """Sidecars that senders sent again: object_id, line_no, entry_key, entry_value."""
+        return self.table("resent_sidecars")
+
     @cached_property
     def audit_logs(self) -> DataFrame:
         return self.table("audit_logs")
