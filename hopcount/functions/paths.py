@@ -36,6 +36,12 @@ def yyyymmdd(text: str | Column) -> Column:
     return F.when(t.rlike(r"^[0-9]{8}\z"), F.try_to_date(t, "yyyyMMdd"))
 
 
+def iso_date(text: str | Column) -> Column:
+    """Date from ``yyyy-MM-dd`` text, null unless it is exactly a valid date."""
+    t = _col(text)
+    return F.when(t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(t, "yyyy-MM-dd"))
+
+
 def name_date(name: str | Column) -> Column:
     """The first eight characters of a file name read as ``yyyyMMdd``."""
     return yyyymmdd(F.substring(_col(name), 1, 8))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopcount.functions import numbers as N
+from hopcount.functions import paths as P
 from hopcount.operators import measures as M
 from hopcount.plans.reconcile import ZoneCopies
 from hopcount.sources import csv_lines as C
@@ -31,9 +32,8 @@ def vehicle_price_history(spark: SparkSession, folder: str) -> DataFrame:
     cells = (copies.records(("ANALYTIC",)).join(config_broadcast(places), "target_table").withColumn("_cells", C.cells("text"))
              .select("target_table", "updated_at", "path", "record_no",
                      *[F.try_element_at("_cells", F.col(f"_{c}")).alias(c) for c in PRICE_COLUMNS]))
-    day = F.when(F.col("effective_date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date("effective_date", "yyyy-MM-dd"))
     prices = cells.select(
-        "target_table", "updated_at", "path", "record_no", day.alias("valid_from"),
+        "target_table", "updated_at", "path", "record_no", P.iso_date("effective_date").alias("valid_from"),
         F.when(N.is_integer_text("veh_id"), F.col("veh_id").try_cast("long")).alias("veh_id"),
         F.when(N.is_plain_number("retail_price"), F.col("retail_price").try_cast("double")).alias("retail_price")).dropna(
             subset=["valid_from", "veh_id", "retail_price"])

@@ -1,12 +1,16 @@
-"""Append-only report sinks on catalog tables.
+"""Sinks on catalog tables.
 
-All sinks append; none overwrites or deduplicates, so a rerun adds its rows
-again. Columns are matched by name.
+Report sinks append and never deduplicate, so a rerun adds its rows again.
+``replace_files`` replaces the rows of whole source files instead, so a rerun
+adds nothing. Columns are matched by name.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -38,3 +42,30 @@ def create_table(spark, table: str, schema: StructType) -> None:
     """Create an empty report table with the given schema if it is missing."""
     if not spark.catalog.tableExists(table):
         spark.createDataFrame([], schema).write.saveAsTable(table)
+
+
+RECORDS_PER_TASK = 1_000_000
+
+
+def replace_files(rows: DataFrame, table: str, emptied: Iterable[str]) -> None:
+    """Replace the rows of the files in ``rows``, and those of the paths in
+    ``emptied`` by none; other files' rows stay. The table is partitioned by
+    ``source_path`` and created if needed. ``rows`` needs ``record_no``, by
+    which the records of a large file are spread over tasks."""
+    spark = rows.sparkSession
+    rows = rows.repartition("source_path", F.floor(F.col("record_no") / RECORDS_PER_TASK))
+    if not spark.catalog.tableExists(table):
+        rows.write.partitionBy("source_path").saveAsTable(table)
+        return
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        columns = spark.table(table).columns
+        rows.select(*columns).write.mode("overwrite").insertInto(table)
+        for path in emptied:
+            value = path.replace("\\", "\\\\").replace("'", "\\'")
+            nothing = ", ".join(["NULL"] * (len(columns) - 1))
+            spark.sql(f"INSERT OVERWRITE {table} PARTITION (source_path = '{value}') SELECT {nothing} WHERE false")
+    finally:
+        spark.conf.set(key, before)

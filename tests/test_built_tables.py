@@ -8,7 +8,7 @@ import tempfile
 
 import pytest
 
-from hopcount.plans import inventory, quality, reconcile
+from hopcount.plans import inventory, quality, reconcile, reload
 
 T = dt.datetime(2025, 3, 1, 6, 0, 0)
 ROOT = "vehdata/acct/DS/DAILY/Files"
@@ -100,3 +100,31 @@ def test_row_checks(spark, folder):
     assert got[("RAW", 2)] == ["Failed plate column value"]
     assert got[("RAW", 3)] == ["Failed null check"]
     assert got[("ANALYTIC", 2)] == ["Failed plate column value"]
+
+
+def test_reload_replaces_the_rows_of_mismatched_files(spark, folder):
+    for _ in range(2):      # a rerun adds nothing twice
+        got = {r.source_uri.split("/")[-2]: (r.status, r.records, r.loaded, r.rejected)
+               for r in reload.warehouse_reload(spark, folder, "reload_test").collect()}
+        assert got == {"20250303": ("not_loaded", 0, 0, 0)}
+    assert spark.table("reload_test.T_A").count() == 0
+
+
+def test_reload_sets_bad_records_aside(spark, folder):
+    tables = reload.FeedTables(spark, folder)
+    files = spark.createDataFrame([("T_A", 1, "RAW", "d/a.csv", "b/d/a.csv")],
+                                  "target_table string, object_id bigint, zone string, path string, source_uri string")
+    lines = ["1,21,1.5", "NA,,", "x,21,1.5", "1,21", "5000000000,21,1e2", "99999999999999999999,21, 1"]
+    tables.object_lines = spark.createDataFrame([(1, i, x) for i, x in enumerate(lines)], "object_id bigint, line_no bigint, line string")
+    checked = reload.checked_records(files, tables)
+    assert [r.reason for r in checked.orderBy("record_no").collect()] == \
+        [None, None, "does not fit: veh_id", "2 fields", None, "does not fit: veh_id, amt"]
+    layout = [(1, "veh_id", "INTEGER"), (2, "plate", "STRING"), (3, "amt", "FLOAT")]
+    spark.sql("CREATE DATABASE IF NOT EXISTS reload_parts")
+    accepted = reload._typed(checked.where("reason IS NULL"), layout)
+    other = accepted.where("record_no = 1").withColumn("source_path", reload.F.lit("d/it's.csv"))
+    for rows, emptied in ((accepted.unionByName(other), []), (accepted, []), (accepted.where("false"), ["d/it's.csv"])):
+        reload.sinks.replace_files(rows, "reload_parts.t", emptied)
+    left = spark.table("reload_parts.t").orderBy("record_no").collect()
+    assert [(r.veh_id, r.plate, r.amt, r.source_path) for r in left] == \
+        [(1, "21", 1.5, "d/a.csv"), (None, "", None, "d/a.csv"), (5000000000, "21", 100.0, "d/a.csv")]
