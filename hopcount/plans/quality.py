@@ -270,15 +270,16 @@ def schema_file_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ approximate profiles
 
-def approx_distinct_ids_per_file(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct non-missing first-column values per routed copy with records."""
+def approx_distinct_ids_per_file(spark: SparkSession, folder: str, log_buckets: int = 14) -> DataFrame:
+    """Estimated distinct non-missing first-column values per routed copy with
+    records, by sketches of ``2 ** log_buckets`` buckets (relative standard error below 1%)."""
     c = _copies(spark, folder)
     first = (M.named_cells(c.texts(ALL_ZONES), c.tables.target_schema)
              .where(F.col("ordinal") == 1))
     return (first.groupBy("zone", "path")
             .agg(F.count(F.lit(1)).alias("exact_records"),
-                 F.approx_count_distinct(F.when(~N.is_missing("value"), F.col("value")), rsd)
-                 .cast("double").alias("approx_distinct")))
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(
+                     F.when(~N.is_missing("value"), F.col("value")), log_buckets)), F.lit(0)).cast("double").alias("approx_distinct")))
 
 
 def approx_record_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
