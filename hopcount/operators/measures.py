@@ -14,6 +14,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from hopcount.functions import numbers as N
 from hopcount.functions import paths as P
+from hopcount.session import cut_lineage
 from hopcount.sources import csv_lines as C
 from hopcount.sources.listing import objects
 from hopcount.sources.tables import config_broadcast, config_counts, config_select, is_config, literal_frame
@@ -46,11 +47,12 @@ def annotated_lines_of(files: DataFrame, object_lines: DataFrame,
 
 
 def record_counts(files: DataFrame, object_lines: DataFrame,
-                  lines: DataFrame | None = None) -> DataFrame:
+                  scan: C.LineScan | None = None) -> DataFrame:
     """``files`` plus ``parsed_records`` (every record, header included),
     ``physical_lines`` and ``records`` (header discounted, never below 0).
-    Zero-byte files count 0 records and 0 lines."""
-    stats = C.object_stats(lines if lines is not None else lines_of(files, object_lines))
+    Zero-byte files count 0 records and 0 lines. ``scan`` is the scan of
+    these files' lines where it is at hand."""
+    stats = C.object_stats(scan or C.scan_lines(lines_of(files, object_lines)))
     measures = ("physical_lines", "blank_lines", "parsed_records", "continuation_lines", "multiline_records")
     out = files.join(stats, "object_id", "left")
     parsed = F.coalesce("parsed_records", F.lit(0)).cast("long")
@@ -96,12 +98,13 @@ def file_records(files: DataFrame, object_lines: DataFrame,
             .where(F.col("record_no") >= 1))
 
 
-def file_record_texts(files: DataFrame, object_lines: DataFrame,
-                      lines: DataFrame | None = None) -> DataFrame:
+def file_record_texts(files: DataFrame, object_lines: DataFrame, scan: C.LineScan) -> DataFrame:
     """Record texts of the given files with the header dropped where the file
     has one: ``files`` columns plus ``text``. No record positions are computed,
-    so files without odd-quote lines need no line scan."""
-    texts = C.record_texts(lines if lines is not None else lines_of(files, object_lines))
+    so files without open quotes need no line scan. ``scan`` covers at
+    least these files."""
+    profile = scan.profile.join(files.select("object_id"), "object_id", "left_semi")
+    texts = C.record_texts(object_lines, scan._replace(profile=profile))
     return (texts.join(files, "object_id")
             .where(~(has_header() & F.col("is_first")))
             .drop("is_first"))
@@ -161,15 +164,17 @@ def numeric_sums(named: DataFrame, keys: list[str]) -> DataFrame:
         F.bool_or(~missing & N.is_long_number(v) & F.col("_groups").isNull()).alias("_too_long"),
         F.sum(F.when(~missing, N.short_value(v))).alias("_short"),
         F.array(*[F.sum(F.col("_groups")[i]) for i in groups]).alias("_long"))
-    # The short numbers' total joins the groups where there are any.
-    short = F.col("_short").cast("string")
-    joined = F.zip_with("_long", N.digit_groups(F.coalesce(short, F.lit("0"))), lambda a, b: (a + b).cast("decimal(38,0)"))
+    # One step per select: each result is used several times in the next. The
+    # short numbers' total joins the groups where there are any.
+    totals = agg.where("_numeric").withColumn("_short", F.col("_short").cast("string"))
+    grouped = totals.withColumn("_joined", F.when(F.col("_long")[0].isNotNull(), F.zip_with(
+        "_long", N.digit_groups(F.coalesce("_short", F.lit("0"))), lambda a, b: (a + b).cast("decimal(38,0)"))))
     total = (F.when(F.col("_too_long"), F.raise_error(F.concat_ws(
                 " ", F.lit("a number is too long to be summed:"), *keys, "column_name")))
-             .when(F.col("_long")[0].isNotNull(), N.long_total(joined)).otherwise(short))
-    return (agg.where("_numeric")
+             .when(F.col("_joined").isNotNull(), N.long_total(F.col("_joined"))).otherwise(F.col("_short")))
+    return (grouped.withColumn("_total", total)
             .select(*keys, "ordinal", "column_name",
-                    N.format_sum(total, ~F.col("_any_missing") & F.col("_all_int")).alias("sum_value")))
+                    N.format_sum(F.col("_total"), ~F.col("_any_missing") & F.col("_all_int")).alias("sum_value")))
 
 
 def sums_array(sums: DataFrame, keys: list[str]) -> DataFrame:
@@ -206,11 +211,12 @@ def sidecar_totals(zone_objects: DataFrame, object_lines: DataFrame) -> DataFram
 
     Columns: ``data_path`` (sidecar path with ``.metadata.csv`` read as
     ``.csv``), ``sidecar_path``, ``n_totals``, ``n_distinct``, ``first_value``.
-    A sidecar is CSV with a ``Key,Value`` header; keys match exactly.
+    A sidecar is CSV with a ``Key,Value`` header; keys match exactly. Sidecars
+    are short, so their lines are copied out of the content once.
     """
     o = objects(zone_objects)
     side = o.where((F.col("zone") == "RAW") & F.col("path").endswith(".metadata.csv"))
-    ann = annotated_lines_of(side, object_lines)
+    ann = C.annotate_lines(cut_lineage(lines_of(side, object_lines)))
     recs = (C.records(ann).where(F.col("record_no") > 1)
             .withColumn("_c", C.cells("text"))
             .where(F.try_element_at("_c", F.lit(1)) == "Total Records")

@@ -81,21 +81,22 @@ class ZoneCopies:
         return cut_lineage(copies)
 
     @cached_property
-    def lines(self) -> DataFrame:
-        """Lines of the routed copies."""
-        return M.lines_of(self.routed, self.tables.object_lines)
+    def scan(self) -> C.LineScan:
+        """Scan of the routed copies' lines, stored once: counts come from it
+        alone, and record texts start from it."""
+        return C.scan_lines(M.lines_of(self.routed, self.tables.object_lines), keep=cut_lineage)
 
     @cached_property
     def annotated(self) -> DataFrame:
         """Full per-line CSV state (record positions) of the routed copies."""
-        return C.annotate_lines(self.lines)
+        return M.annotated_lines_of(self.routed, self.tables.object_lines)
 
     @cached_property
     def measured(self) -> DataFrame:
         """One row per routed copy: records, physical lines and table width
         (null width when the table has no layout)."""
         t = self.tables
-        counts = M.record_counts(self.routed, t.object_lines, self.lines)
+        counts = M.record_counts(self.routed, t.object_lines, self.scan)
         widths = M.table_widths(t.target_schema)
         return counts.join(widths, "target_table", "left")
 
@@ -111,7 +112,7 @@ class ZoneCopies:
     def texts(self, zones: tuple[str, ...], laid_out: bool = True) -> DataFrame:
         """Record texts (header dropped, no positions) of copies in ``zones``."""
         files = self._laid_out_files(zones) if laid_out else self.routed.where(F.col("zone").isin(*zones))
-        return M.file_record_texts(files, self.tables.object_lines, self.lines)
+        return M.file_record_texts(files, self.tables.object_lines, self.scan)
 
     def sums(self, zones: tuple[str, ...] = ("ANALYTIC",)) -> DataFrame:
         """Control sums per copy: dataset, zone, path, ordinal, column_name, sum_value."""

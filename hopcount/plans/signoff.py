@@ -90,7 +90,7 @@ def sidecar_value_drift(spark: SparkSession, folder: str) -> DataFrame:
 
     lines = M.lines_of(files, t.object_lines)
     sums = lines.groupBy("object_id").agg(F.sum(F.crc32(F.encode("line", "UTF-8"))).alias("_crc"))
-    held = M.record_counts(files, t.object_lines, lines).join(sums, "object_id", "left")
+    held = M.record_counts(files, t.object_lines).join(sums, "object_id", "left")
     key = F.col("entry_key")
     checksum = F.lower(F.lpad(F.hex(F.coalesce("_crc", F.lit(0))), 16, "0"))
     actual = (F.when(key == "Total Records", F.col("records").cast("string"))

@@ -1,8 +1,9 @@
-"""Spark session settings and lineage checkpoints for the reconciliation jobs."""
+"""Spark session settings and intermediate tables for the reconciliation jobs."""
 
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,33 +38,31 @@ def build_session(master: str | None = None, app_name: str = "hopcount",
 _LOCAL_DIRS: dict[int, str] = {}
 
 
-def checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str | None:
-    """Shared folder for lineage checkpoints and stream state.
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Folder for intermediate tables and stream state, shared by driver and executors.
 
-    The cluster names it in ``spark.checkpoint.dir``. Without that setting,
-    ``fallback`` is used if given, and a local-mode session gets a fresh
-    temporary folder of its own; a cluster session gets none.
+    The cluster names it in ``spark.checkpoint.dir``; a cluster session without
+    that setting is an error. A local session without it gets a fresh temporary
+    folder of its own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or \
         spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    folder = configured or fallback
-    if folder is None and spark.sparkContext.master.startswith("local"):
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that driver and executors share")
         key = id(spark.sparkContext)
         if key not in _LOCAL_DIRS:
             _LOCAL_DIRS[key] = tempfile.mkdtemp(prefix="hopcount-checkpoints-")
-        folder = _LOCAL_DIRS[key]
-    if folder:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
+        configured = _LOCAL_DIRS[key]
+    spark.sparkContext.setCheckpointDir(configured)
+    return configured
 
 
-def cut_lineage(df: DataFrame, fallback_dir: str | None = None) -> DataFrame:
-    """Materialise ``df`` into the shared checkpoint folder, so that later
-    plans read it instead of re-deriving it and a lost executor recomputes
-    from the checkpoint instead of from the raw scans.
-
-    Without any checkpoint folder the frame is returned unchanged.
-    """
-    if checkpoint_dir(df.sparkSession, fallback_dir) is None:
-        return df
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a table in the shared folder and read it back, so
+    that later steps neither repeat its work nor depend on the executors that
+    did it, and plan their joins by its true size."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -23,6 +23,9 @@ No task ever holds more than one chunk of one object, whatever the skew.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,42 +90,104 @@ def _split(lines: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
     return plain, quoted
 
 
-def object_stats(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+class LineScan(NamedTuple):
+    """What is known of objects before their records are read: one small row
+    per object, and one per chunk of the objects with open quotes."""
+
+    profile: DataFrame
+    chunks: DataFrame
+
+
+def scan_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+               keep: Callable[[DataFrame], DataFrame] = lambda df: df) -> LineScan:
+    """Scan of all objects in ``lines``. ``keep`` may store its two small tables,
+    so that later steps don't repeat the passes over the lines."""
+    profile = keep(quote_profile(lines))
+    return LineScan(profile, keep(chunk_states(_split(lines, profile)[1], chunk_lines)))
+
+
+def object_stats(scan: LineScan) -> DataFrame:
     """Per object: physical, blank and continuation lines, records and records
     spanning lines (the columns of :func:`line_stats`).
 
-    In an object where no line leaves a quoted field open, every line
-    starts outside quotes, so its counts come straight from the quote profile.
-    Only other objects go through the line scan.
+    In an object where no line leaves a quoted field open, every line starts
+    outside quotes, so its counts come straight from the quote profile. Those of
+    other objects are summed over their chunks.
     """
-    profile = quote_profile(lines)
-    plain = profile.where(~F.col("has_open_quotes")).select(
+    plain = scan.profile.where(~F.col("has_open_quotes")).select(
         "object_id", "physical_lines", F.col("space_lines").alias("blank_lines"),
         (F.col("physical_lines") - F.col("space_lines")).alias("parsed_records"),
         F.lit(0).cast("long").alias("continuation_lines"), F.lit(0).cast("long").alias("multiline_records"))
-    _, quoted = _split(lines, profile)
-    return plain.unionByName(line_stats(annotate_lines(quoted, chunk_lines)))
+    # A record left open by the object's last line spans no other line.
+    spanning = F.sum("opened") - F.max_by("opened_last", "_chunk")
+    quoted = scan.chunks.groupBy("object_id").agg(
+        F.sum("lines").alias("physical_lines"), F.sum("blank").alias("blank_lines"),
+        F.sum("starts").alias("parsed_records"), F.sum("inside").alias("continuation_lines"),
+        spanning.alias("multiline_records"))
+    return plain.unionByName(quoted)
 
 
-def record_texts(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Record texts without positions: ``object_id, is_first, text``.
+def record_texts(lines: DataFrame, scan: LineScan, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Record texts without positions, of the objects in the scan's profile:
+    ``object_id, is_first, text``.
 
     ``is_first`` marks each object's first record (a header where the file has
     one). Objects without open quotes need no line scan: each non-blank
     line is one record.
     """
-    profile = quote_profile(lines)
-    plain, quoted = _split(lines, profile)
+    plain, quoted = _split(lines, scan.profile)
     simple = (plain.where(~_spaces_only())
               .select("object_id", (F.col("line_no") == F.col("first_line_no")).alias("is_first"),
                       F.col("line").alias("text")))
-    spanning = (records(annotate_lines(quoted, chunk_lines))
+    spanning = (records(annotate_lines(quoted, chunk_lines, scan.chunks))
                 .select("object_id", (F.col("record_no") == 1).alias("is_first"), "text"))
     return simple.unionByName(spanning)
 
 
-def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
-    """Per-line CSV state.
+def _within_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Running values within each chunk, for either quote state before it:
+    ``_l0, _l1`` the state before a line, ``_s0, _s1`` the records started so far."""
+    base = lines.select("*", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"),
+                        _opens().cast("int").alias("_e0"), _stays_open().cast("int").alias("_e1"), _spaces_only().alias("_sp"))
+    in_chunk = Window.partitionBy("object_id", "_chunk").orderBy("line_no")
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return _with_state(base, ["object_id", "_chunk"], "line_no", ("_e0", "_e1"), ("_l0", "_l1")).select(
+        "*",
+        F.sum(F.when((F.col("_l0") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s0"),
+        F.sum(F.when((F.col("_l1") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s1"),
+        F.row_number().over(in_chunk).alias("_i"))
+
+
+def chunk_states(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """One row per chunk: the quote state it starts in (``_p``), the records and
+    lines before it (``_b``, ``_lb``), and its counts: ``lines``, ``blank``,
+    ``starts`` of records, lines that start ``inside`` quotes, record starts that
+    leave a field open (``opened``), and whether its last line is one (``opened_last``)."""
+    names = ("end", "blank", "starts", "inside", "opened", "opened_last")
+
+    # The chunk's values for one incoming state. The grouping keys match the
+    # windows' partitioning.
+    def summary(state: int) -> list[Column]:
+        inside = F.col(f"_l{state}") == 1
+        opened = (~inside & (F.col("_e0") == 1)).cast("long")
+        values = (F.max_by(F.when(inside, F.col("_e1")).otherwise(F.col("_e0")), "line_no"),
+                  F.count(F.when(~inside & F.col("_sp"), 1)), F.max(f"_s{state}"), F.count(F.when(inside, 1)),
+                  F.sum(opened), F.max_by(opened, "line_no"))
+        return [value.alias(f"{name}{state}") for name, value in zip(names, values)]
+
+    chunks = (_within_chunks(lines, chunk_lines).groupBy("object_id", "_chunk")
+              .agg(*summary(0), *summary(1), F.count(F.lit(1)).alias("lines")))
+    entered = _with_state(chunks, ["object_id"], "_chunk", ("end0", "end1"), ("_p", "_unused")).select(
+        "object_id", "_chunk", "_p", "lines",
+        *[F.when(F.col("_p") == 0, F.col(f"{n}0")).otherwise(F.col(f"{n}1")).alias(n) for n in names[1:]])
+    prior = Window.partitionBy("object_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    return entered.select("*", F.coalesce(F.sum("starts").over(prior), F.lit(0)).alias("_b"),
+                          F.coalesce(F.sum("lines").over(prior), F.lit(0)).alias("_lb"))
+
+
+def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES,
+                   chunks: DataFrame | None = None) -> DataFrame:
+    """Per-line CSV state. ``chunks`` holds the lines' chunk states if they are known.
 
     Input columns: ``object_id, line_no, line`` (other columns are kept).
     Added columns:
@@ -135,42 +200,12 @@ def annotate_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
       (blank lines carry the number of the preceding record);
     * ``line_pos`` – 1-based position of the line in its object.
     """
-    base = lines.select("*", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"),
-                        _opens().cast("int").alias("_e0"), _stays_open().cast("int").alias("_e1"), _spaces_only().alias("_sp"))
-
-    in_chunk = Window.partitionBy("object_id", "_chunk").orderBy("line_no")
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _with_state(base, ["object_id", "_chunk"], "line_no", ("_e0", "_e1"), ("_l0", "_l1")).select(
-        "*",
-        F.sum(F.when((F.col("_l0") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s0"),
-        F.sum(F.when((F.col("_l1") == 0) & ~F.col("_sp"), 1).otherwise(0)).over(upto).alias("_s1"),
-        F.row_number().over(in_chunk).alias("_i"))
-
-    # One row per chunk: its end state and its record starts under either
-    # incoming state. The grouping keys match the window's partitioning.
-    def end(start: str) -> Column:
-        return F.max_by(F.when(F.col(start) == 0, F.col("_e0")).otherwise(F.col("_e1")), "line_no")
-
-    chunks = (local.groupBy("object_id", "_chunk")
-              .agg(end("_l0").alias("_x0"), end("_l1").alias("_x1"),
-                   F.max("_s0").alias("_c0"),
-                   F.max("_s1").alias("_c1"),
-                   F.count(F.lit(1)).alias("_cn")))
-    per_object = Window.partitionBy("object_id").orderBy("_chunk")
-    prior = per_object.rowsBetween(Window.unboundedPreceding, -1)
-    entered = _with_state(chunks, ["object_id"], "_chunk", ("_x0", "_x1"), ("_p", "_unused"))
-    offsets = entered.select(
-        "object_id", "_chunk", "_p",
-        F.coalesce(F.sum(F.when(F.col("_p") == 0, F.col("_c0")).otherwise(F.col("_c1"))).over(prior),
-                   F.lit(0)).alias("_b"),
-        F.coalesce(F.sum("_cn").over(prior), F.lit(0)).alias("_lb"))
-
+    chunks = chunks if chunks is not None else chunk_states(lines, chunk_lines)
     start = F.when(F.col("_p") == 0, F.col("_l0")).otherwise(F.col("_l1"))
-    joined = local.join(offsets, ["object_id", "_chunk"])
-    kept = [c for c in joined.columns
-            if c not in ("_chunk", "_e0", "_e1", "_sp", "_l0", "_l1", "_s0", "_s1", "_i", "_p", "_b", "_lb")]
+    joined = _within_chunks(lines, chunk_lines).join(
+        chunks.select("object_id", "_chunk", "_p", "_b", "_lb"), ["object_id", "_chunk"])
     return joined.select(
-        *kept,
+        *lines.columns,
         (start == 1).alias("in_quote"),
         ((start == 0) & F.col("_sp")).alias("blank"),
         ((start == 0) & ~F.col("_sp")).alias("is_start"),

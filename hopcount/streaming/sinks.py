@@ -50,10 +50,7 @@ def job_dir(spark: SparkSession, job: str, state_dir: str | None = None) -> str:
     """
     if state_dir:
         return state_dir
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for stream jobs")
-    return os.path.join(base, "streams", job, uuid.uuid4().hex)
+    return os.path.join(checkpoint_dir(spark), "streams", job, uuid.uuid4().hex)
 
 
 def epoch_writer(sink: str):

@@ -34,7 +34,7 @@ def test_quoted_newline_and_escaped_quote(spark):
 def test_a_quote_within_an_unquoted_field_is_text(spark):
     out = parse(spark, {1: '1,19" wheel,3\n2,b,4\n3,c,5\n', 2: '1,a"\n2,"x"y"\nz",3" "\n4,"p\nq"r,s"\n5,t\n'}, chunk_lines=20)
     assert [c for _, c, _ in out[1]] == [["1", '19" wheel', "3"], ["2", "b", "4"], ["3", "c", "5"]]
-    assert len(C.object_stats(lines_frame(spark, {1: '1,19" wheel,3\n2,b,4\n3,c,5\n'})).where("parsed_records = 3").collect()) == 1
+    assert len(C.object_stats(C.scan_lines(lines_frame(spark, {1: '1,19" wheel,3\n2,b,4\n3,c,5\n'}))).where("parsed_records = 3").collect()) == 1
 
 
 def test_field_counts_of_ragged_rows(spark):
@@ -93,8 +93,8 @@ def test_fast_paths_agree_with_line_scan(spark):
     texts = {1: 'h,x\n\n1,"a\n\nb"\n2,c\n', 2: "h,y\n \n3,d\n3,d\n", 4: '"q""x",1\n\t\n', 5: '"open\n'}
     lines = lines_frame(spark, texts)
     ann = C.annotate_lines(lines, chunk_lines=20)
-    assert sorted(map(tuple, C.object_stats(lines).collect())) == \
+    assert sorted(map(tuple, C.object_stats(C.scan_lines(lines)).collect())) == \
         sorted(map(tuple, C.line_stats(ann).collect()))
-    fast = sorted(map(tuple, C.record_texts(lines).collect()))
+    fast = sorted(map(tuple, C.record_texts(lines, C.scan_lines(lines)).collect()))
     full = sorted((r.object_id, r.record_no == 1, r.text) for r in C.records(ann).collect())
     assert fast == full

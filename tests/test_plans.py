@@ -21,3 +21,11 @@ def test_line_scan_reads_only_needed_columns(spark):
     text = plan_text(reconcile.reconcile_from_raw(spark, folder))
     assert "ReadSchema: struct<object_id:bigint,line_no:bigint,line:string>" in text
     assert "ReadSchema: struct<target_table:string>" in text
+
+
+def test_reconciliation_reads_the_lines_few_times(spark):
+    # Beside one pass each for the quote profile, the chunk states and the sidecars.
+    df = reconcile.reconcile_from_raw(spark, data_dir("sf0.001"))
+    df.collect()
+    final = plan_text(df).split("== Initial Plan ==")[0]
+    assert final.count("object_lines.parquet") <= 2
