@@ -47,8 +47,10 @@ def select_data_files(zone_objects: DataFrame, feed_routes: DataFrame) -> DataFr
     dataset prefixes.
     """
     ds = datasets(feed_routes)
-    prefixes = (ds._config_rows if is_config(ds) else ds.select("prefix").collect())
-    lengths = sorted({len(r["prefix"] or "") for r in prefixes})
+    if is_config(ds):
+        lengths = sorted({len(r["prefix"] or "") for r in ds._config_rows})
+    else:  # at most as many as a file name has characters
+        lengths = sorted(r[0] for r in ds.select(F.length(F.coalesce("prefix", F.lit("")))).distinct().collect())
     files = objects(zone_objects).where(P.is_data_file_name("file_name"))
     leading = F.array_distinct(F.array(*[F.substring("file_name", 1, n) for n in lengths])) \
         if lengths else F.array().cast("array<string>")

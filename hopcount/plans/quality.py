@@ -247,7 +247,7 @@ def schema_file_drift(spark: SparkSession, folder: str) -> DataFrame:
         .withColumn("path", F.regexp_replace("path", r"\.schema\.csv$", ".csv"))
     routed = routing.routed_copies(as_data, t.feed_routes, t.file_routes)
     routed = (routed.join(as_data.select("object_id", "schema_path"), "object_id")
-              .join(F.broadcast(config_select(t.target_schema, ["target_table"])), "target_table", "left_semi"))
+              .join(config_broadcast(config_select(t.target_schema, ["target_table"])), "target_table", "left_semi"))
     ann = M.annotated_lines_of(routed, t.object_lines)
     recs = (C.records(ann).join(routed.select("object_id", "schema_path", "target_table"), "object_id")
             .where(F.col("record_no") > 1)

@@ -1,10 +1,10 @@
 """Zone reconciliation: follow each routed data file from RAW through CERT and
 ANALYTIC into its warehouse table and report counts, losses and a verdict.
 
-The plan measures every routed copy once (one scan of the object lines for
-record counts, one pass over ANALYTIC records for control sums), folds the
-copies of one path into one row with a single grouping, and only then joins
-the small per-file and per-table results.
+The plan scans the lines of every routed copy once and stores the small result,
+from which record counts come; control sums take a further pass over ANALYTIC
+records. It folds the copies of one path into one row with a single grouping,
+and only then joins the small per-file and per-table results.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from hopcount.operators import routing
 from hopcount.sources import csv_lines as C
 from hopcount.session import cut_lineage
 from hopcount.sources import sinks
-from hopcount.sources.tables import FeedTables, config_select
+from hopcount.sources.tables import FeedTables, config_broadcast, config_select
 
 REPORT_COLUMNS = [
     "DATASET", "FILE_DATE", "PROCESSED_DATE_TIME", "FILENAME", "SOURCE_COUNT",
@@ -101,7 +101,7 @@ class ZoneCopies:
         return counts.join(widths, "target_table", "left")
 
     def _laid_out_files(self, zones: tuple[str, ...]) -> DataFrame:
-        layouts = F.broadcast(config_select(self.tables.target_schema, ["target_table"]))
+        layouts = config_broadcast(config_select(self.tables.target_schema, ["target_table"]))
         return (self.routed.where(F.col("zone").isin(*zones))
                 .join(layouts, "target_table", "left_semi"))
 
