@@ -1,8 +1,8 @@
 """Toxicity categories predicted by a chain of linear models.
 
-The features are letter sequences of four to six letters that are far more
+The features are letter sequences of four to ten letters that are far more
 common in toxic documents than in others, so word stems count in any language
-and inflection. Each category's model also gets the probabilities of the
+and inflection, also long ones whose parts are common in clean text. Each category's model also gets the probabilities of the
 categories before it. While training these come from models that did not see
 the document, as they will when the chain is applied.
 """
@@ -23,7 +23,7 @@ from hopcount.llm.linear import Logistic, fit_logistic, labelled_sample
 
 # The chain is fitted on so many labelled documents and features at most.
 MAX_SAMPLE, MAX_FEATURES = 12_000, 300
-SIZES = (4, 5, 6)
+SIZES = range(4, 11)
 MIN_TOXIC_DOCUMENTS = 3
 FOLDS = 4
 # Labels only say that a document is toxic. These words tell two kinds apart

@@ -1,7 +1,9 @@
+import os
 import random
 
 import numpy as np
 from llm.odd_texts import ODD_TEXTS
+from pyspark.sql import functions as F
 
 from hopcount.llm.toxicity import CATEGORIES, fit_chain, score, train
 
@@ -28,6 +30,20 @@ def test_held_out_accuracy_and_categories(spark, documents):
         assert (got[i].insult > 0.5) == ("idiot" in text) and (got[i].contempt > 0.5) == ("worthless" in text)
 
 
+def test_held_out_recall_per_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(4)) == 0
+    truth = labels.where(held_out).select("doc_id", F.col("toxic").alias("truth"))
+    chain = train(docs, labels.where(~held_out))
+    found = score(docs.join(truth, "doc_id"), chain).join(truth, "doc_id").join(docs.select("doc_id", "lang"), "doc_id")
+    hit = F.col("is_toxic").cast("int")
+    got = {r.lang: r for r in found.groupBy("lang").agg(
+        F.avg(F.when(F.col("truth") == 1, hit)).alias("recall"), F.avg(F.when(F.col("truth") == 0, hit)).alias("false_share")).collect()}
+    assert set(got) == {"de", "en", "es", "fr"}
+    assert all(r.recall > 0.5 and r.false_share < 0.05 for r in got.values()), got
+
+
 def test_later_models_use_earlier_categories():
     rng = np.random.default_rng(8)
     x = rng.integers(0, 2, (400, 5)).astype(float)
