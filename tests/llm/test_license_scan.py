@@ -22,6 +22,27 @@ def test_notices_are_named_and_others_are_unknown(documents, model):
     assert [got[len(known) + i].family for i in range(len(others))] == ["unknown"] * len(others)
 
 
+def test_wrapped_notices_headers_and_identifiers(documents, model):
+    known = [
+        ("MIT", "MIT License"), ("MIT", "// SPDX-License-Identifier: MIT"), ("Apache-2.0", "# SPDX-License-Identifier: Apache-2.0"),
+        ("MIT", "Permission is hereby granted, free of charge, to any person obtaining\na copy of this software and associated documentation files (the\n"
+                "\"Software\"), to deal in the Software without restriction"),
+        ("BSD-3-Clause", " * Redistribution and use in source and binary forms, with or without\n * modification, are\n * permitted provided that"),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed"),
+        ("GPL-3.0", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\n"
+                    "the Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."),
+        ("Apache-2.0", "Licensed under the Apache License,\nVersion 2.0 (the \"License\"); you may not use this file"),
+    ]
+    others = ["SPDX-License-Identifier: EPL-2.0", "Licensed under CC BY-SA 4.0.", "subject to the terms of the Mozilla Public\n\nLicense, v. 2.0.",
+              "Staff at MIT renew the software license in May."]
+    docs = documents([*(f"Some words here.\n{text}\nMore words." for _, text in known), *others])
+    got = {}
+    for r in scan(docs, *model).collect():
+        got.setdefault(r.doc_id, set()).add(r.family)
+    assert [got[i] - {"unknown"} for i in range(len(known))] == [{family} for family, _ in known]
+    assert [got[len(known) + i] for i in range(len(others))] == [{"unknown"}] * len(others)
+
+
 def test_every_notice_mentions_licensing():
     assert all(re.search(MENTION, text) for texts in NOTICES.values() for text in texts)
 
