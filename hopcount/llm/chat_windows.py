@@ -1,8 +1,8 @@
 """Conversations as training texts within a token budget.
 
 Prefix sums of the turns' token costs choose spans of whole turns. Each span
-is formatted with the conversation's system turn and some turns of history
-before it. Only assistant turns that are new in a span are under the loss
+is formatted with the conversation's system turn and as much history before it
+as the budget leaves room for. Only assistant turns that are new in a span are under the loss
 mask, so each is trained on once.
 
 A conversation is handled in blocks of turn numbers, so that a very long one
@@ -43,9 +43,13 @@ def unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
 
 
-def token_cost(text: Column) -> Column:
-    """Estimated tokens of a turn: one for four bytes, and eight for the marks around it."""
-    return F.ceil(F.octet_length(text) / 4) + 8
+def token_cost(role: Column, text: Column, n_tokens: Column) -> Column:
+    """The most tokens that a written turn can have. Byte-level tokens hold a
+    byte at least, so that is its bytes, or for a text of known length and
+    without control strings ``n_tokens`` and the bytes around it."""
+    written = escape(text)
+    inner = F.when(written == text, n_tokens.cast("long"))
+    return F.coalesce(inner, F.octet_length(written).cast("long")) + F.octet_length(escape_role(role)) + len(OPEN + "\n" + CLOSE)
 
 
 def window_starts(sums: Column, first: Column, budget: Column) -> Column:
@@ -69,13 +73,17 @@ def turn_windows(turns: Column, system: Column, budget: int, history: int) -> Co
 
     def cut(sums: Column) -> Column:
         first = F.size(F.filter(turns, lambda t: t["earlier"])) + 1
-        room = F.lit(budget - history) - F.coalesce(system["cost"], F.lit(0))
+        # A system turn that leaves no room for others is not repeated for their sake.
+        room = F.lit(budget - history) - F.when(system["cost"] < budget - history, system["cost"]).otherwise(0)
 
         def window(starts: Column, start: Column, k: Column) -> Column:
             stop = F.coalesce(F.get(starts, k + 1), F.size(turns) + 1)
-            # The turns before the start that fit into the history: those after which little enough follows.
-            since = F.size(F.filter(sums, lambda s: F.get(sums, start - 1) - s > history)) + 1
-            told = F.coalesce(system["turn"] < F.get(turns, since - 1)["turn"], F.lit(False))
+            left = F.lit(budget) - (F.get(sums, stop - 1) - F.get(sums, start - 1))
+            fits = F.coalesce((system["turn"] < F.get(turns, start - 1)["turn"]) & (system["cost"] <= left), F.lit(False))
+            spare = F.greatest(left - F.when(fits, system["cost"]).otherwise(0), F.lit(0))
+            # The turns before the start that fit into what is left: those after which little enough follows.
+            since = F.size(F.filter(sums, lambda s: F.get(sums, start - 1) - s > spare)) + 1
+            told = fits & (system["turn"] < F.get(turns, since - 1)["turn"])
             return F.concat(F.when(told, F.array(piece(system, True))).otherwise(F.array().cast("array<struct<role:string,text:string,repeated:boolean>>")),
                             F.transform(F.slice(turns, since, start - since), lambda t: piece(t, True)),
                             F.transform(F.slice(turns, start, stop - start), lambda t: piece(t, False)))
@@ -114,7 +122,10 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     the conversation), ``text``, ``n_repeated`` and ``loss_spans``.
 
     ``conversations`` has a row per turn: ``conv_id``, ``turn``, ``role``,
-    ``text``; other columns are ignored. Null texts and roles count as empty,
+    ``text``, and may have ``n_tokens``, the text's length in tokens; without
+    it a turn counts with its bytes, which no byte-level vocabulary exceeds, and
+    windows are shorter than they could be. Other columns are ignored. New turns
+    leave ``history`` tokens free for earlier ones. Null texts and roles count as empty,
     and turns without a number come first. Turns with one number are ordered
     by role and text, and repeated rows are turns of their own. A null
     ``conv_id`` is a conversation like any other. An empty table gives no rows.
@@ -122,8 +133,10 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     """
     text = F.coalesce("text", F.lit(""))
     turn = F.coalesce(F.col("turn").cast("long"), F.lit(-1).cast("long"))
-    rows = conversations.select("conv_id", F.struct(turn.alias("turn"), F.coalesce("role", F.lit("")).alias("role"), text.alias("text"),
-                                                    token_cost(text).alias("cost")).alias("t"))
+    role = F.coalesce("role", F.lit(""))
+    n_tokens = F.col("n_tokens") if "n_tokens" in conversations.columns else F.lit(None)
+    rows = conversations.select("conv_id", F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"),
+                                                    token_cost(role, text, n_tokens).alias("cost")).alias("t"))
     systems = rows.where("t.role = 'system'").groupBy("conv_id").agg(F.min("t").alias("system")).withColumnRenamed("conv_id", "of")
     block = F.floor(F.col("t.turn") / BLOCK_TURNS)
     # The last turns of a block are also history of the next one.

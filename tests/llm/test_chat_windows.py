@@ -44,6 +44,22 @@ def test_budget_system_turn_history_and_masks(spark):
     assert sum(len(w.loss_spans) for w in windows) == 29
 
 
+def test_no_window_exceeds_the_budget(spark):
+    # Made up: short and long turns, in which each character may be a token.
+    rows = [(1, 0, "system", "rules")] + [(1, t, ("assistant", "user")[t % 2], "7%" * (30, 440, 200)[t % 3]) for t in range(1, 40)]
+    windows = chat_windows(table(spark, rows), budget=1000, history=250).collect()
+    assert max(len(w.text.encode()) for w in windows) <= 1000
+    assert sum(len(w.loss_spans) for w in windows) == 19
+
+
+def test_known_token_counts_fill_the_windows(spark):
+    rows = [(1, t, ("assistant", "user")[t % 2], "word " * 100) for t in range(1, 40)]
+    turns = table(spark, rows)
+    counted = chat_windows(turns.withColumn("n_tokens", F.lit(100)), budget=1000, history=250)
+    assert counted.count() < chat_windows(turns, budget=1000, history=250).count() / 3
+    assert all(w.text.count("<|im_start|>") * 130 <= 1000 for w in counted.collect())
+
+
 def test_escaping_is_reversible(spark):
     frame = spark.createDataFrame([(t,) for t in [*CONTROL, "plain", ""]], "t string")
     rows = frame.select("t", escape(F.col("t")).alias("e"), unescape(escape(F.col("t"))).alias("u")).collect()
