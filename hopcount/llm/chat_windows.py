@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hopcount.llm.quality_rules import let
 
 BUDGET, HISTORY = 2048, 512
-BLOCK_TURNS, HISTORY_TURNS = 256, 8
+BLOCK_TURNS = 256
 OPEN, CLOSE = "<|im_start|>", "<|im_end|>\n"
 # What follows the first character, < or [, of the strings that chat
 # tokenizers take as control: the marks above, <s>, </s>, [INST], [/INST],
@@ -43,13 +43,17 @@ def unescape_role(role: Column) -> Column:
     return F.replace(F.replace(unescape(role), F.lit("\\n"), F.lit("\n")), F.lit("\\b"), F.lit("\\"))
 
 
+# What a turn without role and text costs.
+LEAST_COST = len(OPEN + "\n" + CLOSE)
+
+
 def token_cost(role: Column, text: Column, n_tokens: Column) -> Column:
     """The most tokens that a written turn can have. Byte-level tokens hold a
     byte at least, so that is its bytes, or for a text of known length and
     without control strings ``n_tokens`` and the bytes around it."""
     written = escape(text)
     inner = F.when(written == text, n_tokens.cast("long"))
-    return F.coalesce(inner, F.octet_length(written).cast("long")) + F.octet_length(escape_role(role)) + len(OPEN + "\n" + CLOSE)
+    return F.coalesce(inner, F.octet_length(written).cast("long")) + F.octet_length(escape_role(role)) + LEAST_COST
 
 
 def window_starts(sums: Column, first: Column, budget: Column) -> Column:
@@ -138,9 +142,11 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     rows = conversations.select("conv_id", F.struct(turn.alias("turn"), role.alias("role"), text.alias("text"),
                                                     token_cost(role, text, n_tokens).alias("cost")).alias("t"))
     systems = rows.where("t.role = 'system'").groupBy("conv_id").agg(F.min("t").alias("system")).withColumnRenamed("conv_id", "of")
-    block = F.floor(F.col("t.turn") / BLOCK_TURNS)
-    # The last turns of a block are also history of the next one.
-    late = F.col("t.turn") >= (block + 1) * BLOCK_TURNS - HISTORY_TURNS
+    # The last turns of a block are also history of the next one, as many as the budget can hold.
+    carried = budget // LEAST_COST
+    block_turns = max(BLOCK_TURNS, carried)
+    block = F.floor(F.col("t.turn") / block_turns)
+    late = F.col("t.turn") >= (block + 1) * block_turns - carried
     places = F.when(late, F.array(F.struct(block.alias("block"), F.lit(False).alias("earlier")),
                                   F.struct((block + 1).alias("block"), F.lit(True).alias("earlier")))
                     ).otherwise(F.array(F.struct(block.alias("block"), F.lit(False).alias("earlier"))))

@@ -60,6 +60,12 @@ def test_known_token_counts_fill_the_windows(spark):
     assert all(w.text.count("<|im_start|>") * 130 <= 1000 for w in counted.collect())
 
 
+def test_history_is_as_long_after_a_block_border(spark):
+    rows = [(1, t, ("assistant", "user")[t % 2], "ok") for t in range(257)]
+    last = chat_windows(table(spark, rows)).orderBy("block", "window").collect()[-1]
+    assert last.text.count("<|im_start|>") == last.n_repeated + 1 and len(last.text) > 2048 - 40
+
+
 def test_escaping_is_reversible(spark):
     frame = spark.createDataFrame([(t,) for t in [*CONTROL, "plain", ""]], "t string")
     rows = frame.select("t", escape(F.col("t")).alias("e"), unescape(escape(F.col("t"))).alias("u")).collect()
