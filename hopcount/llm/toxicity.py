@@ -5,6 +5,9 @@ common in toxic documents than in others, so word stems count in any language
 and inflection, also long ones whose parts are common in clean text. Each category's model also gets the probabilities of the
 categories before it. While training these come from models that did not see
 the document, as they will when the chain is applied.
+
+The categories insult and contempt are defined by English words and cover
+English only; toxicity of any kind is learnt in every labelled language.
 """
 
 from __future__ import annotations
