@@ -143,10 +143,9 @@ def runs_of_texts(texts: list[list[bytes]]) -> list[np.ndarray]:
 def collapsed(words: list[bytes], found: np.ndarray) -> bytes:
     """The words without those that a run repeats, joined by spaces."""
     kept, upto = [], 0
-    for start, length, period in found.tolist():
-        if start + length > upto:
-            kept += words[upto:max(start + period, upto)]
-            upto = start + length
+    for first, end in sorted((start + period, start + length) for start, length, period in found.tolist()):
+        kept += words[upto:first]
+        upto = max(upto, end)
     return b" ".join(kept + words[upto:])
 
 

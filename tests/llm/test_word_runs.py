@@ -42,7 +42,7 @@ def test_runs_equal_a_search_over_all_periods():
 
 
 def test_rows_and_digests(documents):
-    texts = [*ODD_TEXTS, "x " * 30_000, "a b\tc " * 9 + "d " + "a b c " * 4, *(" \n".join(words) for words in looping_texts(60, 1))]
+    texts = [*ODD_TEXTS, "x " * 30_000, "a b\tc " * 9 + "d " + "a b c " * 4, ("a a a a a a b c " * 5), *(" \n".join(words) for words in looping_texts(60, 1))]
     found = word_runs(documents(texts))
     digests = {r.doc_id: r for r in run_digests(found).collect()}
     for r in found.collect():
