@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 
 DEFAULT_CHUNK_LINES = 1 << 17
 
-# One CSV field at a field start: a quoted field (``""`` is an escaped quote,
-# text after the closing quote belongs to the field) or unquoted text up to
-# the next comma. Possessive quantifiers keep long fields from recursing.
-FIELD_PATTERN = r'(?:^|(?<=,))("(?:[^"]++|"")*+"[^,]*|[^,]*)'
-
+# A comma and the CSV field after it: a quoted field (``""`` is an escaped
+# quote, text after the closing quote belongs to the field; without one it
+# reaches to the end) or unquoted text up to the next comma. Possessive
+# quantifiers keep long fields from recursing.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+(?:"[^,]*|\z)|[^,]*)'
 
 # Within quotes; then whole fields with their commas and a quoted field that the line leaves open.
 QUOTED_TEXT = r'(?:[^"]++|"")*+'
@@ -248,7 +248,7 @@ def records(annotated: DataFrame) -> DataFrame:
 def split_fields(text: str | Column) -> Column:
     """Raw CSV fields of a record (quotes still in place)."""
     t = F.col(text) if isinstance(text, str) else text
-    return F.regexp_extract_all(t, F.lit(FIELD_PATTERN), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), t), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:
@@ -257,7 +257,7 @@ def unquote(field: Column) -> Column:
     tail = F.regexp_extract(field, r'(?s)^"(?:[^"]++|"")*+"(.*)$', 1)
     closed = field.rlike(r'(?s)^"(?:[^"]++|"")*+"')
     quoted = F.when(closed, F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)) \
-        .otherwise(F.substring(field, 2, 1 << 30))
+        .otherwise(F.replace(F.substring(field, 2, 1 << 30), F.lit('""'), F.lit('"')))
     return F.when(field.startswith('"'), quoted).otherwise(field)
 
 

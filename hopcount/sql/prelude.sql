@@ -64,12 +64,12 @@ counted AS (
 rcount AS (SELECT object_id, zone, path, parsed - hdr AS records, physical FROM counted),
 cellrecs AS (
   SELECT object_id, record_no,
-         list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || text, ',("(?:[^"]|"")*(?:"[^,]*|$)|[^,]*)', 1),
            lambda f: CASE WHEN NOT starts_with(f, '"') THEN f
                      WHEN regexp_matches(f, '(?s)^"(?:[^"]|"")*"')
                      THEN replace(regexp_extract(f, '(?s)^"((?:[^"]|"")*)"', 1), '""', '"')
                           || regexp_extract(f, '(?s)^"(?:[^"]|"")*"(.*)$', 1)
-                     ELSE substr(f, 2) END) AS cells,
+                     ELSE replace(substr(f, 2), '""', '"') END) AS cells,
          text
   FROM recs),
 raw_data AS (SELECT * FROM datafiles WHERE zone = 'RAW' AND strpos(path, '/dq/') = 0),

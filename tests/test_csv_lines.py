@@ -37,6 +37,13 @@ def test_a_quote_within_an_unquoted_field_is_text(spark):
     assert len(C.object_stats(C.scan_lines(lines_frame(spark, {1: '1,19" wheel,3\n2,b,4\n3,c,5\n'}))).where("parsed_records = 3").collect()) == 1
 
 
+def test_a_quote_never_closed_takes_the_rest_of_the_file(spark):
+    out = parse(spark, {1: 'x,"abc,def', 2: 'x,y\nz,"a""b\n\nc,d\ne', 3: 'x,"', 4: 'x,"a,'})
+    assert [c for _, c, _ in out[1]] == [["x", "abc,def"]]
+    assert [c for _, c, _ in out[2]] == [["x", "y"], ["z", 'a"b\n\nc,d\ne']] and [c for _, c, _ in out[3]] == [["x", ""]]
+    assert [c for _, c, _ in out[4]] == [["x", "a,"]]
+
+
 def test_field_counts_of_ragged_rows(spark):
     out = parse(spark, {1: "1,a,b,c\n2\n3,c\n"})
     assert [n for _, _, n in out[1]] == [4, 1, 2]
@@ -64,8 +71,9 @@ def brute_force_records(text):
 cell = st.text(alphabet='ab ,"\n', max_size=5)
 
 
-def render(rows, bare=False):
-    """CSV text. With ``bare``, cells whose quotes come after their start stay unquoted."""
+def render(rows, bare=False, unclosed=None):
+    """CSV text. With ``bare``, cells whose quotes come after their start stay
+    unquoted. ``unclosed`` is the text of a last cell that lacks its closing quote."""
     def plain(c):
         return not any(ch in c for ch in ',"\n') or (bare and not c.startswith('"') and "," not in c and "\n" not in c)
 
@@ -76,14 +84,16 @@ def render(rows, bare=False):
             continue
         lines.append(",".join(c if plain(c) else '"' + c.replace('"', '""') + '"'
                               for c in row))
-    return "\n".join(lines) + "\n"
+    if unclosed is not None:
+        lines.append('x,"' + unclosed.replace('"', '""').rstrip("\n"))
+    return "\n".join(lines) + ("\n" if unclosed is None else "")
 
 
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.one_of(st.none(), st.lists(cell, min_size=2, max_size=3)), min_size=1, max_size=8),
-       st.integers(min_value=1, max_value=4), st.booleans())
-def test_matches_brute_force_parser_across_chunks(spark, rows, chunk, bare):
-    text = render(rows, bare)
+       st.integers(min_value=1, max_value=4), st.booleans(), st.one_of(st.none(), st.text(alphabet='ab ,"\n', max_size=12)))
+def test_matches_brute_force_parser_across_chunks(spark, rows, chunk, bare, unclosed):
+    text = render(rows, bare, unclosed)
     expected = brute_force_records(text)
     got = parse(spark, {1: text}, chunk_lines=chunk * 10)[1]
     assert [c for _, c, _ in got] == expected
