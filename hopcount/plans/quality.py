@@ -155,14 +155,17 @@ def _text_counts_by_zone(copies: ZoneCopies) -> DataFrame:
         "dataset", "path", "record", *[F.when(F.col(f"in_{z}"), F.col(z)).alias(z) for z in ALL_ZONES])
 
 
+def surplus_texts(copies: ZoneCopies, hops: tuple[tuple[str, str], ...] = HOPS) -> DataFrame:
+    """Records that a hop's two copies hold unequally often: how many were ``lost``, or gained if negative."""
+    changes = F.array(*[F.struct(F.lit(f"{before}->{after}").alias("hop"), (F.col(before) - F.col(after)).alias("lost"))
+                        for before, after in hops])
+    return (_text_counts_by_zone(copies).select("dataset", "path", "record", F.inline(changes))
+            .where(F.col("lost") != 0).select("dataset", "path", "hop", "record", "lost"))
+
+
 def lost_records(spark: SparkSession, folder: str) -> DataFrame:
     """Records that occur more often in the earlier copy of a hop than in the later one."""
-    hops = F.array(*[F.struct(F.lit(f"{before}->{after}").alias("hop"), (F.col(before) - F.col(after)).alias("lost"))
-                     for before, after in HOPS])
-    return (_text_counts_by_zone(_copies(spark, folder))
-            .select("dataset", "path", "record", F.inline(hops))
-            .where(F.col("lost") > 0)
-            .select("dataset", "path", "hop", "record", "lost"))
+    return surplus_texts(_copies(spark, folder)).where(F.col("lost") > 0)
 
 
 def duplicate_records_per_file(spark: SparkSession, folder: str) -> DataFrame:
