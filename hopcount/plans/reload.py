@@ -21,7 +21,7 @@ COLUMN_TYPES = {"INTEGER": "long", "FLOAT": "double", "DATE": "date"}
 QUARANTINE = "rejected_records"
 
 
-def _fits(cell: Column, data_type: Column) -> Column:
+def fits(cell: Column, data_type: Column) -> Column:
     """The cell is missing or has the form of its column's type; nothing is trimmed."""
     form = (F.when(data_type == "INTEGER", N.is_integer_text(cell) & cell.try_cast("long").isNotNull())
             .when(data_type == "FLOAT", N.is_plain_number(cell))
@@ -36,7 +36,7 @@ def checked_records(files: DataFrame, tables: FeedTables) -> DataFrame:
               .agg(F.array_sort(F.collect_list(F.struct("ordinal", "column_name", "data_type"))).alias("_layout")))
     records = (M.file_records(files, tables.object_lines).join(config_broadcast(layout), "target_table")
                .withColumn("cells", C.cells("text")))
-    unfit = F.filter("_layout", lambda c: ~_fits(F.try_element_at("cells", c["ordinal"]), c["data_type"]))
+    unfit = F.filter("_layout", lambda c: ~fits(F.try_element_at("cells", c["ordinal"]), c["data_type"]))
     reason = (F.when(F.size("cells") != F.size("_layout"), F.concat_ws(" ", F.size("cells"), F.lit("fields")))
               .when(F.size(unfit) > 0, F.concat(F.lit("does not fit: "), F.array_join(unfit["column_name"], ", "))))
     return records.select("target_table", "source_uri", F.col("path").alias("source_path"), "record_no",

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hopcount.plans.reconcile import ZoneCopies, in_zones
+from hopcount.plans.vehicles import vehicle_ids
+from hopcount.session import cut_lineage
 from hopcount.sources.tables import FeedTables
 
 
@@ -87,3 +89,43 @@ def warehouse_orphan_loads(spark: SparkSession, folder: str) -> DataFrame:
               .when(~F.array_contains("_tables", F.col("target_table")), F.lit("other_table")))
     return (j.select("target_table", "source_uri", reason.alias("reason"), "rows")
             .where(F.col("reason").isNotNull()))
+
+
+def unattributed_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """The likely source file of each warehouse batch that was loaded without one.
+
+    A batch came from a file that was in ANALYTIC by then. The file that holds
+    most of its vehicles is named, the latest of equals; so a batch whose
+    vehicles are in no file gets the latest earlier arrival.
+    """
+    tables = FeedTables(spark, folder)
+    loads = cut_lineage(tables.warehouse_rows.where(F.col("source_uri").isNull())
+                        .groupBy("target_table", "load_ts", "veh_id").agg(F.count(F.lit(1)).alias("_rows")))
+    batches = loads.groupBy("target_table", "load_ts").agg(F.sum("_rows").alias("rows"))
+    last_load = loads.groupBy("target_table").agg(F.max("load_ts").alias("_last"))
+
+    def in_time(copies: DataFrame) -> DataFrame:
+        return (copies.where(F.col("zone") == "ANALYTIC").join(F.broadcast(last_load), "target_table")
+                .where(F.col("updated_at") <= F.col("_last")).drop("_last"))
+
+    copies = ZoneCopies(tables, in_time)
+    file = F.struct("updated_at", "path", F.concat_ws("/", "bucket", "path").alias("uri"))
+
+    # The latest arrival before each load: both in one order of time, files first at equal times.
+    arrivals = copies.routed.groupBy("target_table", F.col("updated_at").alias("_at")).agg(F.max(file).alias("_file"))
+    events = arrivals.select("*", F.lit(None).cast("timestamp").alias("load_ts")).unionByName(
+        batches.select("target_table", F.col("load_ts").alias("_at"), F.lit(None).cast(arrivals.schema["_file"].dataType).alias("_file"), "load_ts"))
+    so_far = Window.partitionBy("target_table").orderBy("_at", F.col("load_ts").asc_nulls_first())
+    latest = (events.withColumn("_file", F.last("_file", ignorenulls=True).over(so_far)).where(F.col("load_ts").isNotNull())
+              .select("target_table", "load_ts", F.lit(0).cast("long").alias("_found"), "_file"))
+
+    wanted = loads.where(F.col("veh_id").isNotNull())
+    held = (vehicle_ids(copies, ("ANALYTIC",)).join(wanted.select("target_table", "veh_id").distinct(), ["target_table", "veh_id"], "left_semi")
+            .select("target_table", "veh_id", file.alias("_file")).distinct())
+    found = (held.join(wanted, ["target_table", "veh_id"]).where(F.col("_file.updated_at") <= F.col("load_ts"))
+             .groupBy("target_table", "load_ts", "_file").agg(F.sum("_rows").alias("_found")))
+    best = (latest.unionByName(found).where(F.col("_file").isNotNull())
+            .groupBy("target_table", "load_ts").agg(F.max(F.struct("_found", "_file")).alias("_best")))
+    return (batches.join(best, ["target_table", "load_ts"], "left")
+            .select("target_table", "load_ts", F.col("_best._file.uri").alias("source_uri"), "rows",
+                    (F.coalesce("_best._found", F.lit(0)) / F.col("rows")).alias("share")))

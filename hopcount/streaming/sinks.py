@@ -78,3 +78,12 @@ def read_latest(spark: SparkSession, sink: str, keys: list[str], columns: list[s
     latest = (rows.groupBy(*keys)
               .agg(F.max_by(F.struct(*others), "epoch").alias("_row")))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
+
+
+def point_table_at(spark: SparkSession, table: str, path: str) -> None:
+    """Makes the catalog table ``table`` read the Parquet files in ``path``, so that readers see either its old or its new rows."""
+    if spark.catalog.tableExists(table):
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=path, source="parquet")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopcount.operators import routing
 from hopcount.sources.tables import FeedTables
-from hopcount.streaming.sinks import job_dir, stream_table
+from hopcount.streaming.sinks import job_dir, point_table_at, stream_table
 
 ALERT_COLUMNS = ["dataset", "path", "raw_at", "analytic_at"]
 
@@ -44,11 +44,7 @@ def stream_stalled_files(spark: SparkSession, folder: str, max_hours: float = 24
     def publish(batch: DataFrame, batch_id: int) -> None:
         alerts = f"{base}/alerts-{batch_id}"
         stalled_files(batch, tables, max_hours).write.mode("overwrite").parquet(alerts)
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{alerts}'")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(table, path=alerts, source="parquet")
+        point_table_at(spark, table, alerts)
 
     query = (arrivals.writeStream.outputMode("complete").foreachBatch(publish)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
