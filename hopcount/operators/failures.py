@@ -85,3 +85,19 @@ def failure_rate_per_file(zone_objects: DataFrame, object_lines: DataFrame) -> D
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(flagged, 1)).alias("flagged_records"))
         .withColumn("rate", (F.col("flagged_records") / F.col("records")).cast("double")))
+
+
+def failure_patterns(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:
+    """How many records carry each set of failure messages together, per zone.
+
+    A record is reduced to the set of its messages, a number with one bit for
+    each. There are at most 127 of these, so they are counted first, and each
+    then counts for all of its subsets.
+    """
+    recs = reject_records(reject_files(zone_objects), object_lines)
+    carried = sum((F.when(F.exists("cells", lambda c: c.contains(m)), 1 << i).otherwise(0) for i, m in enumerate(MARKERS)), F.lit(0))
+    sets = recs.groupBy("zone", carried.alias("_carried")).agg(F.count(F.lit(1)).alias("_records")).where("_carried > 0")
+    subsets = F.filter(F.sequence(F.lit(1), "_carried"), lambda s: s.bitwiseAND(F.col("_carried")) == s)
+    names = F.array_compact(F.array(*[F.when(F.col("_set").bitwiseAND(1 << MARKERS.index(m)) > 0, m) for m in sorted(MARKERS)]))
+    return (sets.select("zone", F.explode(subsets).alias("_set"), "_records").groupBy("zone", "_set").agg(F.sum("_records").alias("records"))
+            .select("zone", F.array_join(names, "; ").alias("markers"), "records"))

@@ -105,3 +105,9 @@ def failure_marker_counts(spark: SparkSession, folder: str) -> DataFrame:
 def failure_rate_per_file(spark: SparkSession, folder: str) -> DataFrame:
     t = FeedTables(spark, folder)
     return FL.failure_rate_per_file(t.zone_objects, t.object_lines)
+
+
+def failure_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per zone and set of failure messages that they carry together."""
+    t = FeedTables(spark, folder)
+    return FL.failure_patterns(t.zone_objects, t.object_lines)

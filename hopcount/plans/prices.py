@@ -43,3 +43,25 @@ def vehicle_price_history(spark: SparkSession, folder: str) -> DataFrame:
     changes = (daily.withColumn("_before", F.lag("retail_price").over(by_date))
                .where(F.col("_before").isNull() | (F.col("_before") != F.col("retail_price"))))
     return changes.select("target_table", "veh_id", "valid_from", F.lead("valid_from").over(by_date).alias("valid_to"), "retail_price")
+
+
+def price_total_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicles with a price, and the total of their prices, on every day from
+    a table's first price to its last change.
+
+    Each period adds its price on its first day and takes it off on the day
+    after its last. These changes are summed per day and then run up, so no
+    row is made per vehicle and day. Totals are summed as decimals, so prices
+    that come and go leave no rounding behind.
+    """
+    periods = vehicle_price_history(spark, folder)
+    price = F.col("retail_price").cast("decimal(38,10)")
+    changes = periods.select("target_table", "valid_from", F.inline(F.array(
+        F.struct(F.col("valid_from").alias("day"), F.lit(1).alias("_vehicles"), price.alias("_price")),
+        F.struct(F.col("valid_to").alias("day"), F.lit(-1).alias("_vehicles"), (-price).cast("decimal(38,10)").alias("_price")))))
+    by_day = (changes.where(F.col("day").isNotNull()).groupBy("target_table", "day")
+              .agg(F.sum("_vehicles").alias("_vehicles"), F.sum("_price").alias("_price")))
+    so_far = Window.partitionBy("target_table").orderBy("day")
+    held = by_day.select("target_table", "day", F.sum("_vehicles").over(so_far).alias("vehicles"), F.sum("_price").over(so_far).alias("_total"),
+                         F.date_sub(F.coalesce(F.lead("day").over(so_far), F.date_add("day", 1)), 1).alias("_until"))
+    return held.select("target_table", F.explode(F.sequence("day", "_until")).alias("day"), "vehicles", F.col("_total").cast("double").alias("total_price"))
