@@ -7,10 +7,14 @@ feeds).
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopcount.functions import paths as P
+from hopcount.operators.level_shifts import level_shifts
+from hopcount.plans.reconcile import ZoneCopies, in_zones
 from hopcount.sources.listing import objects
 from hopcount.sources.tables import FeedTables
 
@@ -78,3 +82,28 @@ def late_deliveries(spark: SparkSession, folder: str, max_hours: float = 48.0) -
             .withColumn("hours_late", hours.cast("double"))
             .where(F.col("hours_late") > max_hours)
             .select("zone", "path", "folder_date", "updated_at", "hours_late"))
+
+
+def volume_level_shifts(spark: SparkSession, folder: str, least_points: int = 5) -> DataFrame:
+    """Dates from which a table's deliveries under a root are of another size for good.
+
+    Sizes are compared by their logarithm. A series holds one point per
+    delivery date, so it fits into a task however many files and records there are.
+    """
+    copies = ZoneCopies(FeedTables(spark, folder), in_zones("RAW"))
+    files = copies.measured.select("path", "folder", "target_table", "records").distinct().withColumn("root", P.delivery_root("path"))
+    dated = files.withColumn("day", folder_as_date(P.root_cadence("root"))).where(F.col("root").isNotNull() & F.col("day").isNotNull())
+    points = dated.groupBy("root", "target_table", "day").agg(F.sum("records").alias("records"))
+
+    def shifts(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("day")
+        records = rows["records"].to_numpy().astype("float64")
+        starts = level_shifts(np.log1p(records), least_points) if len(records) >= 2 * least_points else []
+        edges = [0, *starts, len(records)]
+        means = [records[a:b].mean() for a, b in zip(edges, edges[1:])]
+        return rows.take(pa.array(starts, pa.int64())).select(["root", "target_table", "day"]).rename_columns(
+            ["root", "target_table", "shift_date"]).append_column("records_before", pa.array(means[:-1], pa.float64())).append_column(
+                "records_after", pa.array(means[1:], pa.float64()))
+
+    return points.groupBy("root", "target_table").applyInArrow(
+        shifts, "root string, target_table string, shift_date date, records_before double, records_after double")

@@ -21,8 +21,12 @@ def names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     """Complete DuckDB SQL for one job."""
+    return with_definitions(_read(name).strip())
+
+
+def with_definitions(body: str) -> str:
+    """A query with the shared definitions before it."""
     prelude = "\n".join(line for line in _read("prelude").splitlines() if not line.startswith("--"))
-    body = _read(name).strip()
     if body[:4].upper() == "WITH":
         return f"WITH {prelude},\n{body[4:].lstrip()}"
     return f"WITH {prelude}\n{body}"
