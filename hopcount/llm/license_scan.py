@@ -8,7 +8,8 @@ over its one- to three-word sequences. Its class
 ``unknown`` is trained on ordinary text with licensing words in it, and
 calibrated: a family must be more probable than it is for nearly all held-out
 text of that kind. A family then counts only if the passage holds most words
-of one of its notices, with all their numbers and names.
+of one of its notices, with all their numbers and names. Several licences
+begin with the same grant; there the clauses that follow decide.
 """
 
 from __future__ import annotations
@@ -37,24 +38,47 @@ NOTICES = {
                 GNU_HEADER.format("General Public License", 3), "SPDX-License-Identifier: GPL-3.0"],
     "LGPL-3.0": ["This library is licensed under the GNU Lesser General Public License, version 3.", "GNU Lesser General Public License version 3",
                  GNU_HEADER.format("Lesser General Public License", 3), "SPDX-License-Identifier: LGPL-3.0"],
+    "LGPL-2.1": ["This library is licensed under the GNU Lesser General Public License, version 2.1.", "GNU Lesser General Public License version 2.1",
+                 GNU_HEADER.format("Lesser General Public License", 2.1), "SPDX-License-Identifier: LGPL-2.1"],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", "GNU Affero General Public License version 3",
+                 GNU_HEADER.format("Affero General Public License", 3), "SPDX-License-Identifier: AGPL-3.0"],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.", "BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", "BSD 2-Clause License", "SPDX-License-Identifier: BSD-2-Clause"],
+    "ISC": ["Released under the ISC License.", "ISC License", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
+    "NCSA": ["Released under the University of Illinois/NCSA Open Source License.", "SPDX-License-Identifier: NCSA"],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla Public License Version 2.0",
                 "SPDX-License-Identifier: MPL-2.0"],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License.",
+    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "Available under CC BY 4.0.", "Licensed under a Creative Commons Attribution 4.0 International License.",
                   "SPDX-License-Identifier: CC-BY-4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
                      "SPDX-License-Identifier: CC-BY-NC-4.0"],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "Available under CC BY-SA 4.0.",
+                     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", "SPDX-License-Identifier: CC-BY-SA-4.0"],
     "all-rights-reserved": ["All rights reserved."],
 }
 UNKNOWN = "unknown"
 CLASSES = (UNKNOWN, *NOTICES)
-MENTION = r"(?i)licen[cs]e|rights\W+reserved|permission\W+is|are\W+permitted"
+MENTION = r"(?i)licen[cs]e|rights\W+reserved|permission\W+(is|to)\W|are\W+permitted|\bcc\W+by\b|\b[al]?gpl\b"
+# Grants that several licences begin with, and the clauses that tell which it is, the first one found deciding.
+GRANTS = {
+    "permission is hereby granted free of charge": {"to deal with the software": "NCSA", "to deal in the software": "MIT"},
+    "redistribution and use in source and binary forms": {
+        "all advertising materials": UNKNOWN, "neither the name": "BSD-3-Clause", "in binary form must reproduce": "BSD-2-Clause"},
+    "distribute this software for any purpose": {"provided that the above copyright notice": "ISC"},
+}
+# The clauses stand within so many lines after the grant, which may have begun some lines before.
+CLAUSE_LINES = 60
+LINES_BEFORE = 4
 # Numbers and names in a notice that a passage must have too, and words that make another licence of it.
 NAMES = "^([0-9].*|mit|apache|l?gpl|gnu|bsd|mpl|mozilla|cc|creative)$"
 QUALIFIERS = ("lesser", "affero", "nc", "noncommercial", "sa", "sharealike", "nd", "noderivatives", "noderivs")
 # Ordinary text for the class unknown comes from so many documents at most.
 SAMPLE_DOCUMENTS = 400
+# Each of them gives so many lines, and a line as many words as a short notice has.
+SAMPLE_LINES = 10
+SAMPLE_WORDS = 12
 FEATURES = 1 << 13
 SIMILARITY = 0.8
 
@@ -71,9 +95,10 @@ LONGEST = max(len(notice_words(n)) for notices in NOTICES.values() for n in noti
 
 
 def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(``id``, ``paragraph_no`` from 0, ``own``, ``before``, ``after``): the
+    """(``id``, ``paragraph_no`` from 0, ``own``, ``before``, ``after``, ``clauses``): the
     words of each line that mentions licensing, and of its neighbours up to a
-    line without words, as many as a notice can reach."""
+    line without words, as many as a notice can reach; and the text in which
+    the clauses of a grant stand."""
     none = F.array().cast("array<string>")
 
     def mentioning(lines: Column) -> Column:
@@ -88,7 +113,8 @@ def paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "t
             before = joined(F.slice(lines, first + 1, i - first), lambda a, w: F.concat(a, w))
             after = joined(F.reverse(F.slice(lines, i + 2, F.lit(LONGEST))), lambda a, w: F.concat(w, a))
             return F.struct(i.alias("paragraph_no"), words(F.get(lines, i)).alias("own"),
-                            F.reverse(F.slice(F.reverse(before), 1, LONGEST)).alias("before"), F.slice(after, 1, LONGEST).alias("after"))
+                            F.reverse(F.slice(F.reverse(before), 1, LONGEST)).alias("before"), F.slice(after, 1, LONGEST).alias("after"),
+                            F.array_join(words(F.array_join(F.slice(lines, F.greatest(i - LINES_BEFORE, F.lit(0)) + 1, CLAUSE_LINES), " ")), " ").alias("clauses"))
 
         numbers = F.transform(lines, lambda line, i: F.when(mentions(line, i), i))
         return F.transform(F.filter(numbers, lambda i: i.isNotNull()), around)
@@ -136,8 +162,8 @@ def training_rows(docs: DataFrame, most: int = SAMPLE_DOCUMENTS, id_column: str
     known = known.join(owned, "words", "left").where("own is null or own = label").drop("own")
     picked = docs.select(F.col(id_column).alias("id")).where("id is not null").orderBy(F.xxhash64("id")).limit(most)
     lines = (docs.select(F.col(id_column).alias("id"), text_column).join(F.broadcast(picked), "id")
-             .select(F.explode(F.slice(F.split(text_column, "\n"), 1, 10)).alias("line"))
-             .where(~F.col("line").rlike(MENTION)).select(F.slice(words(F.col("line")), 1, 12).alias("words"), F.xxhash64("line").alias("h")))
+             .select(F.explode(F.slice(F.split(text_column, "\n"), 1, SAMPLE_LINES)).alias("line"))
+             .where(~F.col("line").rlike(MENTION)).select(F.slice(words(F.col("line")), 1, SAMPLE_WORDS).alias("words"), F.xxhash64("line").alias("h")))
     openings = F.array(*[F.array(*map(F.lit, t.split())) for t in ("licensed under", "released under the", "this license", "license version", "is licensed")])
     begun = F.when(F.col("h") % 2 == 0, F.concat(F.get(openings, F.pmod("h", F.lit(5)).cast("int")), "words")).otherwise(F.col("words"))
     unknown = lines.select(begun.alias("words"), F.lit(0.0).alias("label"), (F.pmod("h", F.lit(3)) == 0).alias("held_out"))
@@ -179,6 +205,15 @@ def share(notice: Column, found: Column) -> Column:
                   F.size(F.array_intersect(own, found)) / F.size(own)).otherwise(0.0)
 
 
+def by_clauses(family: Column, passage: Column, clauses: Column) -> Column:
+    """The family, or for a grant that several share, the one whose clauses follow; ``unknown`` if none do."""
+    text = F.array_join(passage, " ")
+    for grant, decisive in GRANTS.items():
+        decided = F.coalesce(*[F.when(clauses.contains(clause), name) for clause, name in decisive.items()], F.lit(UNKNOWN))
+        family = F.when(text.contains(grant), decided).otherwise(family)
+    return family
+
+
 def similarity(found: Column, family: Column) -> Column:
     """The largest share among the family's notices."""
     result = F.lit(0.0)
@@ -197,14 +232,14 @@ def scan(docs: DataFrame, model: PipelineModel, threshold: float, id_column: str
     ids and repeated rows stay as they are; other columns are ignored.
     """
     rows = paragraphs(docs, id_column, text_column).select(
-        "id", "paragraph_no", nearest_passage(F.col("own"), F.col("before"), F.col("after")).alias("words"))
+        "id", "paragraph_no", "clauses", nearest_passage(F.col("own"), F.col("before"), F.col("after")).alias("words"))
     best = best_family(vector_to_array("probability"))
     names = F.array(*map(F.lit, CLASSES))
-    found = (model.transform(rows).select("id", "paragraph_no", "words", best.alias("best"))
-             .select("id", "paragraph_no", "words", F.col("best.p").alias("probability"), F.get(names, F.col("best.class")).alias("named"))
+    found = (model.transform(rows).select("id", "paragraph_no", "clauses", "words", best.alias("best"))
+             .select("id", "paragraph_no", "clauses", "words", F.col("best.p").alias("probability"), F.get(names, F.col("best.class")).alias("named"))
              .withColumn("similarity", similarity(F.col("words"), F.col("named"))))
     sure = (F.col("probability") >= threshold) & (F.col("similarity") >= SIMILARITY)
-    return found.select(F.col("id").alias(id_column), "paragraph_no", F.when(sure, F.col("named")).otherwise(UNKNOWN).alias("family"),
+    return found.select(F.col("id").alias(id_column), "paragraph_no", F.when(sure, by_clauses(F.col("named"), F.col("words"), F.col("clauses"))).otherwise(UNKNOWN).alias("family"),
                         "probability", "similarity")
 
 
