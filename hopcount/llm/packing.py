@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hopcount.llm.staging import staging_path
+
 MAX_LENGTH = 2048
 END_ID = 1
 # The usual split pattern of byte-level vocabularies.
@@ -45,6 +47,9 @@ class ByteEncoder:
         from tokenizers import Tokenizer
 
         content, letters = json.loads(vocabulary), byte_letters()
+        split = content["pre_tokenizer"] or {}
+        if content["normalizer"] or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+            raise ValueError("the vocabulary file splits texts in another way than the usual one of byte-level vocabularies")
         special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(letters[c] for c in piece): i
                  for piece, i in content["model"]["vocab"].items() if piece not in special}
@@ -118,9 +123,16 @@ def write_buckets(pieces: DataFrame, path: str) -> None:
     pieces.write.partitionBy("length").parquet(path)
 
 
+def bucketed(pieces: DataFrame) -> DataFrame:
+    """Packed pieces, written in length buckets and read back."""
+    path = staging_path(pieces.sparkSession, "packed")
+    write_buckets(pieces, path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """All documents packed into power-of-two sequences, with a checksum of each piece's ids."""
     directory = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = pack(spark.read.parquet(f"{folder}/documents.parquet"), f"{directory}/byte_bpe_50k.json")
-    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+    return bucketed(pieces).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")

@@ -47,6 +47,11 @@ def test_texts_that_the_fast_library_refuses(vocabulary):
     assert encoder.encode(text).tolist() == encoder.plain.encode(text).ids
 
 
+def test_a_vocabulary_that_splits_otherwise_is_refused(tokenizer_dir):
+    with open(os.path.join(tokenizer_dir, "word_bpe_49k.json"), encoding="utf-8") as f, pytest.raises(ValueError):
+        ByteEncoder(f.read())
+
+
 def test_null_ids_repeated_rows_empty_tables_and_buckets(spark, documents, vocabulary, tmp_path):
     docs = documents([(None, "two words"), (1, "one"), (1, "one")])
     pieces = pack(docs, vocabulary)
