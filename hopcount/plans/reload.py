@@ -83,9 +83,6 @@ def warehouse_reload(spark: SparkSession, folder: str, database: str = "reloaded
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE {database} LOCATION '{job_dir(spark, database)}'")
 
-    def paths(of: DataFrame):
-        return (r.path for r in of.select("path").distinct().toLocalIterator())
-
     columns = M.target_columns(t.target_schema).join(files.select("target_table").distinct(), "target_table", "left_semi")
     by_table: dict[str, list] = {}
     for c in columns.orderBy("target_table", "ordinal").collect():      # layouts are configuration
@@ -93,9 +90,9 @@ def warehouse_reload(spark: SparkSession, folder: str, database: str = "reloaded
     for table, layout in by_table.items():
         here = F.col("target_table") == table
         sinks.replace_files(_typed(records.where(here & F.col("reason").isNull()), layout), f"{database}.`{table}`",
-                            paths(report.where(here & (F.col("loaded") == 0))))
+                            report.where(here & (F.col("loaded") == 0)).select("path"))
     clean = report.groupBy("path").agg(F.sum("rejected").alias("_n")).where("_n = 0")
     sinks.replace_files(records.where(F.col("reason").isNotNull())
                         .select("target_table", "source_uri", "record_no", "reason", "record", "source_path"),
-                        f"{database}.{QUARANTINE}", paths(clean))
+                        f"{database}.{QUARANTINE}", clean.select("path"))
     return report.drop("path")

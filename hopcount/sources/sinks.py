@@ -7,7 +7,7 @@ adds nothing. Columns are matched by name.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,13 @@ def create_table(spark, table: str, schema: StructType) -> None:
 RECORDS_PER_TASK = 1_000_000
 
 
-def replace_files(rows: DataFrame, table: str, emptied: Iterable[str]) -> None:
-    """Replace the rows of the files in ``rows``, and those of the paths in
-    ``emptied`` by none; other files' rows stay. The table is partitioned by
+# So many partitions are dropped by one statement.
+PARTITIONS_PER_STATEMENT = 1_000
+
+
+def replace_files(rows: DataFrame, table: str, emptied: DataFrame) -> None:
+    """Replace the rows of the files in ``rows``, and those of the ``path`` values
+    in ``emptied`` by none; other files' rows stay. The table is partitioned by
     ``source_path`` and created if needed. ``rows`` needs ``record_no``, by
     which the records of a large file are spread over tasks."""
     spark = rows.sparkSession
@@ -63,9 +67,9 @@ def replace_files(rows: DataFrame, table: str, emptied: Iterable[str]) -> None:
     try:
         columns = spark.table(table).columns
         rows.select(*columns).write.mode("overwrite").insertInto(table)
-        for path in emptied:
-            value = path.replace("\\", "\\\\").replace("'", "\\'")
-            nothing = ", ".join(["NULL"] * (len(columns) - 1))
-            spark.sql(f"INSERT OVERWRITE {table} PARTITION (source_path = '{value}') SELECT {nothing} WHERE false")
     finally:
         spark.conf.set(key, before)
+    held = spark.table(table).select(F.col("source_path").alias("path")).distinct().join(emptied, "path", "left_semi")
+    for paths in batched((r.path for r in held.toLocalIterator()), PARTITIONS_PER_STATEMENT):
+        values = (path.replace("\\", "\\\\").replace("'", "\\'") for path in paths)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS " + ", ".join(f"PARTITION (source_path = '{v}')" for v in values))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopcount.functions import paths as P
 from hopcount.operators import routing
 from hopcount.sources.tables import FeedTables, config_broadcast, config_select
-from hopcount.streaming.sinks import job_dir, point_table_at, read_latest, stream_table
+from hopcount.streaming.sinks import job_dir, publish, read_latest, stream_table
 
 COLUMNS = ["dataset", "delivery", "status", "started_at", "completed_at", "missing_tables"]
 KEYS = ["dataset", "delivery", "target_table"]
@@ -58,13 +58,12 @@ def delivery_completion(spark: SparkSession, folder: str, max_hours: float = 24.
     tables = FeedTables(spark, folder)
     arrivals = first_arrivals(stream_table(spark, folder, "zone_objects", max_files_per_trigger), tables)
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
+    def settle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{base}/arrivals/epoch={batch_id}")
         latest = read_latest(spark, f"{base}/arrivals", KEYS, arrivals.columns, ARRIVALS)
-        settled_deliveries(latest, tables, max_hours).write.mode("overwrite").parquet(f"{base}/settled-{batch_id}")
-        point_table_at(spark, table, f"{base}/settled-{batch_id}")
+        publish(settled_deliveries(latest, tables, max_hours), table, f"{base}/settled-{batch_id}")
 
-    query = (arrivals.writeStream.outputMode("update").foreachBatch(publish)
+    query = (arrivals.writeStream.outputMode("update").foreachBatch(settle)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.table(table).select(*COLUMNS)

@@ -80,6 +80,12 @@ def read_latest(spark: SparkSession, sink: str, keys: list[str], columns: list[s
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*columns)
 
 
+def publish(rows: DataFrame, table: str, path: str) -> None:
+    """Writes ``rows`` to ``path`` and makes them the content of the catalog table ``table``."""
+    rows.write.mode("overwrite").parquet(path)
+    point_table_at(rows.sparkSession, table, path)
+
+
 def point_table_at(spark: SparkSession, table: str, path: str) -> None:
     """Makes the catalog table ``table`` read the Parquet files in ``path``, so that readers see either its old or its new rows."""
     if spark.catalog.tableExists(table):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopcount.operators import routing
 from hopcount.sources.tables import FeedTables
-from hopcount.streaming.sinks import job_dir, point_table_at, stream_table
+from hopcount.streaming.sinks import job_dir, publish, stream_table
 
 ALERT_COLUMNS = ["dataset", "path", "raw_at", "analytic_at"]
 
@@ -41,12 +41,10 @@ def stream_stalled_files(spark: SparkSession, folder: str, max_hours: float = 24
     arrivals = (stream_table(spark, folder, "zone_objects").groupBy("path")
                 .agg(*[at.alias(name) for name, at in first.items()], F.max("updated_at").alias("last_at")))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        alerts = f"{base}/alerts-{batch_id}"
-        stalled_files(batch, tables, max_hours).write.mode("overwrite").parquet(alerts)
-        point_table_at(spark, table, alerts)
+    def alert(batch: DataFrame, batch_id: int) -> None:
+        publish(stalled_files(batch, tables, max_hours), table, f"{base}/alerts-{batch_id}")
 
-    query = (arrivals.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (arrivals.writeStream.outputMode("complete").foreachBatch(alert)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return spark.table(table).select(*ALERT_COLUMNS)

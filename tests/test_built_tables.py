@@ -124,7 +124,7 @@ def test_reload_sets_bad_records_aside(spark, folder):
     accepted = reload._typed(checked.where("reason IS NULL"), layout)
     other = accepted.where("record_no = 1").withColumn("source_path", reload.F.lit("d/it's.csv"))
     for rows, emptied in ((accepted.unionByName(other), []), (accepted, []), (accepted.where("false"), ["d/it's.csv"])):
-        reload.sinks.replace_files(rows, "reload_parts.t", emptied)
+        reload.sinks.replace_files(rows, "reload_parts.t", spark.createDataFrame([(p,) for p in emptied], "path string"))
     left = spark.table("reload_parts.t").orderBy("record_no").collect()
     assert [(r.veh_id, r.plate, r.amt, r.source_path) for r in left] == \
         [(1, "21", 1.5, "d/a.csv"), (None, "", None, "d/a.csv"), (5000000000, "21", 100.0, "d/a.csv")]

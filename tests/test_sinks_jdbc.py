@@ -42,6 +42,16 @@ def test_audit_rows_through_derby(spark, scratch_dir):
     assert out[0].payload.toJson() == '{"units":5}' and out[1].payload.toJson() == '"hello"'
 
 
+def test_the_audit_table_is_read_in_parts_by_default(spark, scratch_dir):
+    url = f"jdbc:derby:{os.path.join(scratch_dir, 'auditparts')};create=true"
+    read = lambda: audit.ingest_audit_log_jdbc(spark, url, "audit_logs", payload_as_text="CAST({c} AS VARCHAR(100))")
+    rows = spark.range(5, 905).selectExpr("id", "cast(null as timestamp) timestamp", "'api' api_name", "'{}' payload")
+    rows.write.format("jdbc").option("url", url).option("dbtable", "audit_logs").mode("overwrite").save()
+    assert read().rdd.getNumPartitions() == spark.sparkContext.defaultParallelism and read().select("id").distinct().count() == 900
+    rows.limit(0).write.format("jdbc").option("url", url).option("dbtable", "audit_logs").mode("overwrite").save()
+    assert read().count() == 0
+
+
 def test_report_sinks(spark, scratch_dir):
     from hopcount.plans import failure_report, reconcile
     from compare import data_dir
