@@ -20,7 +20,8 @@ VEHICLE = "veh_id"
 
 def vehicle_ids(copies: ZoneCopies, zones: tuple[str, ...]) -> DataFrame:
     """The 64-bit integers in the vehicle column of every record, with the columns of their file."""
-    cells = M.named_cells(copies.texts(zones), copies.tables.target_schema).where(F.col("column_name") == VEHICLE)
+    place = M.target_columns(copies.tables.target_schema).where(F.col("column_name") == VEHICLE).select("target_table", "ordinal")
+    cells = copies.texts(zones).join(config_broadcast(place), "target_table").withColumn("value", F.try_element_at(C.cells("text"), F.col("ordinal")))
     ids = F.when(N.is_integer_text("value"), F.col("value").try_cast("long"))
     return cells.select(*copies.routed.columns, ids.alias(VEHICLE)).where(F.col(VEHICLE).isNotNull())
 
