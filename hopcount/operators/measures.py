@@ -122,7 +122,7 @@ def target_columns(target_schema: DataFrame) -> DataFrame:
         return literal_frame(target_schema.sparkSession, out, TARGET_COLUMNS_SCHEMA)
     columns = target_schema.select("target_table", F.col("ordinal").cast("int").alias("ordinal"),
                                    "column_name", "data_type")
-    return columns.join(F.broadcast(table_widths(target_schema)), "target_table")
+    return columns.join(table_widths(target_schema), "target_table")
 
 
 def table_widths(target_schema: DataFrame) -> DataFrame:

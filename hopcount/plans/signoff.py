@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from hopcount.functions import paths as P
 from hopcount.operators import measures as M
-from hopcount.operators import routing
 from hopcount.plans.reconcile import ZoneCopies
 from hopcount.plans.warehouse import match_loads
 from hopcount.sources import csv_lines as C
