@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopcount.functions import paths as P
+from hopcount.session import cut_lineage
 from hopcount.sources import csv_lines as C
 from hopcount.sources.listing import objects
 
@@ -61,17 +62,38 @@ def raw_cells(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:
         .select("zone", "path", "record_no", (F.col("_pos") + 1).cast("int").alias("cell_no"), "cell")
 
 
-def marker_totals(recs: DataFrame, keys: list[str]) -> DataFrame:
-    """Per file: record count and, per marker, cells containing it."""
-    return recs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("records"),
-        *[F.sum(cells_with(F.col("cells"), m)).cast("long").alias(marker_column(m)) for m in MARKERS])
+def record_totals(files: DataFrame, object_lines: DataFrame, measures: dict[str, Column], group: Column | None = None) -> DataFrame:
+    """``files`` with ``records`` and the sums of ``measures`` (over ``cells``)
+    of their records, one row per file and value of ``group``. Files without
+    records have no row.
+
+    A first reading takes every line for a record. Only files in which a quoted
+    field may span lines are read again, with their lines in order.
+    """
+    def totals(recs: DataFrame) -> DataFrame:
+        return recs.groupBy("object_id", (F.lit(0) if group is None else group).alias("group")).agg(
+            F.count(F.lit(1)).alias("records"), F.max("_open").alias("_open"),
+            *[F.sum(m).cast("long").alias(name) for name, m in measures.items()])
+
+    lines = object_lines.join(files.select("object_id"), "object_id", "left_semi")
+    first = cut_lineage(totals(lines.where(~C.spaces_only()).select(
+        "object_id", C.leaves_open().alias("_open"), C.cells("line").alias("cells"))))
+    spanning = first.where("_open").select("object_id").distinct()
+    again = C.records(C.annotate_lines(cut_lineage(object_lines.join(spanning, "object_id", "left_semi"))))
+    exact = totals(again.select("object_id", F.lit(True).alias("_open"), C.cells("text").alias("cells")))
+    return files.join(first.join(spanning, "object_id", "left_anti").unionByName(exact).drop("_open"), "object_id")
+
+
+def marker_totals(files: DataFrame, object_lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Per reject file with records: record count and, per marker, cells containing it."""
+    names = {marker_column(m): cells_with(F.col("cells"), m) for m in MARKERS}
+    totals = record_totals(files, object_lines, names)
+    return totals.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in ("records", *names)])
 
 
 def failure_marker_counts(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:
     """Per reject file with records and per marker: cells carrying the marker."""
-    recs = reject_records(reject_files(zone_objects), object_lines)
-    totals = marker_totals(recs, ["zone", "path"])
+    totals = marker_totals(reject_files(zone_objects), object_lines, ["zone", "path"])
     stacked = F.explode(F.array(*[
         F.struct(F.lit(m).alias("marker"), F.col(marker_column(m)).alias("cells")) for m in MARKERS]))
     return totals.select("zone", "path", stacked.alias("_m")).select("zone", "path", "_m.marker", "_m.cells")
@@ -79,12 +101,10 @@ def failure_marker_counts(zone_objects: DataFrame, object_lines: DataFrame) -> D
 
 def failure_rate_per_file(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:
     """Share of each reject file's records with at least one marked cell."""
-    recs = reject_records(reject_files(zone_objects), object_lines)
     flagged = F.exists("cells", lambda c: reduce(lambda a, b: a | b, [c.contains(m) for m in MARKERS]))
-    return (recs.groupBy("zone", "path").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count(F.when(flagged, 1)).alias("flagged_records"))
-        .withColumn("rate", (F.col("flagged_records") / F.col("records")).cast("double")))
+    totals = record_totals(reject_files(zone_objects), object_lines, {"flagged_records": flagged.cast("int")})
+    return (totals.groupBy("zone", "path").agg(F.sum("records").alias("records"), F.sum("flagged_records").alias("flagged_records"))
+            .withColumn("rate", (F.col("flagged_records") / F.col("records")).cast("double")))
 
 
 def failure_patterns(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:
@@ -94,9 +114,9 @@ def failure_patterns(zone_objects: DataFrame, object_lines: DataFrame) -> DataFr
     each. There are at most 127 of these, so they are counted first, and each
     then counts for all of its subsets.
     """
-    recs = reject_records(reject_files(zone_objects), object_lines)
     carried = sum((F.when(F.exists("cells", lambda c: c.contains(m)), 1 << i).otherwise(0) for i, m in enumerate(MARKERS)), F.lit(0))
-    sets = recs.groupBy("zone", carried.alias("_carried")).agg(F.count(F.lit(1)).alias("_records")).where("_carried > 0")
+    sets = (record_totals(reject_files(zone_objects), object_lines, {}, carried).groupBy("zone", F.col("group").alias("_carried"))
+            .agg(F.sum("records").alias("_records")).where("_carried > 0"))
     subsets = F.filter(F.sequence(F.lit(1), "_carried"), lambda s: s.bitwiseAND(F.col("_carried")) == s)
     names = F.array_compact(F.array(*[F.when(F.col("_set").bitwiseAND(1 << MARKERS.index(m)) > 0, m) for m in sorted(MARKERS)]))
     return (sets.select("zone", F.explode(subsets).alias("_set"), "_records").groupBy("zone", "_set").agg(F.sum("_records").alias("records"))

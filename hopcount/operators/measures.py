@@ -206,6 +206,11 @@ def observed_widths(file_recs: DataFrame, keys: list[str]) -> DataFrame:
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 
 
+def sidecars(zone_objects: DataFrame) -> DataFrame:
+    """RAW metadata sidecars."""
+    return objects(zone_objects).where((F.col("zone") == "RAW") & F.col("path").endswith(".metadata.csv"))
+
+
 def sidecar_totals(zone_objects: DataFrame, object_lines: DataFrame) -> DataFrame:
     """Per RAW metadata sidecar: its ``Total Records`` lines summarised.
 
@@ -214,8 +219,7 @@ def sidecar_totals(zone_objects: DataFrame, object_lines: DataFrame) -> DataFram
     A sidecar is CSV with a ``Key,Value`` header; keys match exactly. Sidecars
     are short, so their lines are copied out of the content once.
     """
-    o = objects(zone_objects)
-    side = o.where((F.col("zone") == "RAW") & F.col("path").endswith(".metadata.csv"))
+    side = sidecars(zone_objects)
     ann = C.annotate_lines(cut_lineage(lines_of(side, object_lines)))
     recs = (C.records(ann).where(F.col("record_no") > 1)
             .withColumn("_c", C.cells("text"))

@@ -33,8 +33,7 @@ def failure_report_frame(zone_objects: DataFrame, object_lines: DataFrame,
     """Report rows from reject files. A file without records has no group and
     so no row. ``with_path`` adds the file's PATH (file names repeat across
     folders)."""
-    recs = FL.reject_records(FL.reject_files(zone_objects), object_lines)
-    totals = FL.marker_totals(recs, ["zone", "path", "file_name"])
+    totals = FL.marker_totals(FL.reject_files(zone_objects), object_lines, ["zone", "path", "file_name"])
     return totals.select(
         F.when(F.col("zone") == "CERT", F.lit("CERTIFY")).otherwise(F.col("zone")).alias("ZONE"),
         F.lit(label).alias("DATASET"),

@@ -46,13 +46,15 @@ def named_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_column_sums(spark: SparkSession, folder: str) -> DataFrame:
     """Control sums of the numeric columns of every ANALYTIC copy."""
-    return _copies(spark, folder, "ANALYTIC").sums(("ANALYTIC",)).select("path", "ordinal", "column_name", "sum_value")
+    copies = ZoneCopies(FeedTables(spark, folder), in_zones("ANALYTIC"), summed=("ANALYTIC",))
+    return copies.sums.select("path", "ordinal", "column_name", "sum_value")
 
 
 def zone_column_sum_compare(spark: SparkSession, folder: str) -> DataFrame:
     """CERT and ANALYTIC control sums side by side for paths with both copies."""
-    c = _copies(spark, folder, "CERT", "ANALYTIC")
-    sums = c.sums(("CERT", "ANALYTIC"))
+    zones = ("CERT", "ANALYTIC")
+    c = ZoneCopies(FeedTables(spark, folder), in_zones(*zones), summed=zones)
+    sums = c.sums
     both = (c.aligned.where(F.col("in_CERT") & F.col("in_ANALYTIC")).select("dataset", "path"))
     cert = (sums.where(F.col("zone") == "CERT")
             .select("dataset", "path", "column_name", F.col("sum_value").alias("cert_sum")))

@@ -1,10 +1,11 @@
 """Zone reconciliation: follow each routed data file from RAW through CERT and
 ANALYTIC into its warehouse table and report counts, losses and a verdict.
 
-The plan scans the lines of every routed copy once and stores the small result,
-from which record counts come; control sums take a further pass over ANALYTIC
-records. It folds the copies of one path into one row with a single grouping,
-and only then joins the small per-file and per-table results.
+One reading of all routed copies' lines gives record counts and control sums of
+nearly all files. Lines of the others (quoted fields that may span lines, very
+long numbers) and of sidecars are copied out in a second reading. The plan folds
+the copies of one path into one row with a single grouping, and only then joins
+the small per-file and per-table results.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 from hopcount.functions import paths as P
 from hopcount.functions import report as R
 from hopcount.operators import measures as M
-from hopcount.operators import routing
+from hopcount.operators import routing, survey
 from hopcount.sources import csv_lines as C
 from hopcount.session import cut_lineage
 from hopcount.sources import sinks
@@ -69,6 +70,8 @@ class ZoneCopies:
     # Optional narrowing of the routed copies (for example to the paths an
     # incremental run has to refresh); applied before anything is measured.
     restrict: Callable[[DataFrame], DataFrame] | None = None
+    # Zones whose control sums are wanted; they are counted while lines are first read.
+    summed: tuple[str, ...] = ()
 
     @cached_property
     def routed(self) -> DataFrame:
@@ -84,8 +87,24 @@ class ZoneCopies:
     def scan(self) -> C.LineScan:
         """Scan of the routed copies' lines, stored once: counts come from it
         alone, and record texts start from it."""
+        if self.summed:
+            profile = survey.profile(self.surveyed)
+            quoted = M.lines_of(profile.where("has_open_quotes"), self.reread)
+            return C.LineScan(profile, cut_lineage(C.chunk_states(quoted)))
         return C.scan_lines(M.lines_of(self.routed, self.tables.object_lines), keep=cut_lineage)
 
+    @cached_property
+    def surveyed(self) -> DataFrame:
+        """Counts per file and cell position, from the first reading."""
+        t = self.tables
+        return cut_lineage(survey.survey_lines(self.routed, t.object_lines, t.target_schema, self.summed))
+
+    @cached_property
+    def reread(self) -> DataFrame:
+        """Lines of the files that the first reading does not settle, and of sidecars."""
+        again = survey.unsettled(self.surveyed).unionByName(M.sidecars(self.listing).select("object_id"))
+        return cut_lineage(M.lines_of(again, self.tables.object_lines))
+
     @cached_property
     def annotated(self) -> DataFrame:
         """Full per-line CSV state (record positions) of the routed copies."""
@@ -114,25 +133,34 @@ class ZoneCopies:
         files = self._laid_out_files(zones) if laid_out else self.routed.where(F.col("zone").isin(*zones))
         return M.file_record_texts(files, self.tables.object_lines, self.scan)
 
-    def sums(self, zones: tuple[str, ...] = ("ANALYTIC",)) -> DataFrame:
-        """Control sums per copy: dataset, zone, path, ordinal, column_name, sum_value."""
-        named = M.named_cells(self.texts(zones), self.tables.target_schema)
-        return M.numeric_sums(named, ["dataset", "zone", "path"])
+    @cached_property
+    def sums(self) -> DataFrame:
+        """Control sums per copy in the ``summed`` zones: dataset, zone, path, ordinal, column_name, sum_value."""
+        keys, schema = ["dataset", "zone", "path"], self.tables.target_schema
+        files = self._laid_out_files(self.summed)
+        again = files.join(survey.unsettled(self.surveyed), "object_id", "left_semi")
+        named = M.named_cells(M.file_record_texts(again, self.reread, self.scan), schema)
+        return survey.settled_sums(self.surveyed, files, schema, keys).unionByName(M.numeric_sums(named, keys))
 
     @cached_property
     def analytic_sums(self) -> DataFrame:
-        return M.sums_array(self.sums(("ANALYTIC",)).drop("zone"), ["dataset", "path"])
+        return M.sums_array(self.sums.where("zone = 'ANALYTIC'").drop("zone"), ["dataset", "path"])
 
     @cached_property
-    def control(self) -> DataFrame:
-        """Sender totals; narrowed to the routed files and their sidecars when
+    def listing(self) -> DataFrame:
+        """The listing; narrowed to the routed files and their sidecars when
         the copies are narrowed."""
         listing = self.tables.zone_objects
         if self.restrict is not None:
             paths = self.routed.select("path")
             sidecars = paths.select(F.regexp_replace("path", r"\.csv$", ".metadata.csv").alias("path"))
             listing = listing.join(paths.unionByName(sidecars).distinct(), "path", "left_semi")
-        return M.control_totals(listing, self.tables.object_lines)
+        return listing
+
+    @cached_property
+    def control(self) -> DataFrame:
+        """Sender totals."""
+        return M.control_totals(self.listing, self.reread if self.summed else self.tables.object_lines)
 
     @cached_property
     def table_counts(self) -> DataFrame:
@@ -211,14 +239,14 @@ def reconcile_from_raw_frame(tables: FeedTables, run_ts: str | None = None, with
                              restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """One report row per routed RAW data file whose sidecar total is usable and
     whose table has a layout."""
-    rows = _from_raw_all(ZoneCopies(tables, restrict), run_ts).where(
+    rows = _from_raw_all(ZoneCopies(tables, restrict, ("ANALYTIC",)), run_ts).where(
         (F.col("_control_status") != "missing") & F.col("_has_layout"))
     return rows.select(*REPORT_COLUMNS, *(["PATH"] if with_path else []))
 
 
 def reconcile_rejects_frame(tables: FeedTables) -> DataFrame:
     """Routed RAW files left out of the flagship report, with the reason."""
-    rows = _from_raw_all(ZoneCopies(tables), None)
+    rows = _from_raw_all(ZoneCopies(tables, summed=("ANALYTIC",)), None)
     reason = (F.when(~F.col("_has_layout"), F.lit("no_table_layout"))
               .when(F.col("_control_status") == "missing", F.lit("unusable_control_total")))
     return (rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
@@ -238,7 +266,7 @@ def reconcile_any_zone_frame(tables: FeedTables, run_ts: str | None = None,
             routed = routed.join(rules.select("dataset"), "dataset", "left_semi")
         return restrict(routed) if restrict is not None else routed
 
-    copies = ZoneCopies(tables, narrowed if key_rules is not None else restrict)
+    copies = ZoneCopies(tables, narrowed if key_rules is not None else restrict, ("ANALYTIC",))
     rows = _report(copies.aligned, copies, run_ts, verdict_on_lines=True, raw_required=False)
     return rows.select(*REPORT_COLUMNS, *(["PATH"] if with_path else []))
 
@@ -280,7 +308,7 @@ def reconcile_by_filename(spark: SparkSession, folder: str, run_ts: str | None =
     and source count come from the first copy; each zone's measures from its
     last copy; the verdict and sums from the last ANALYTIC copy.
     """
-    copies = ZoneCopies(FeedTables(spark, folder))
+    copies = ZoneCopies(FeedTables(spark, folder), summed=("ANALYTIC",))
     ctl = copies.control.select("path", "total_records")
     zone_order = F.when(F.col("zone") == "RAW", 0).when(F.col("zone") == "CERT", 1).otherwise(2)
     per_copy = (copies.measured

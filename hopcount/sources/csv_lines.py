@@ -42,7 +42,7 @@ QUOTED_TEXT = r'(?:[^"]++|"")*+'
 LEFT_OPEN = rf'(?:(?:"{QUOTED_TEXT}"[^,]*+|(?!")[^,]*+),)*+"{QUOTED_TEXT}\z'
 
 
-def _opens() -> Column:
+def leaves_open() -> Column:
     """A line that starts outside quotes ends inside a quoted field."""
     return F.col("line").contains('"') & F.col("line").rlike("^" + LEFT_OPEN)
 
@@ -66,7 +66,7 @@ def _with_state(rows: DataFrame, keys: list[str], order: str, ends: tuple[str, s
                        F.coalesce(since, (F.col("_swaps") + 1) % 2).alias(states[1])).drop("_swaps", "_fixed")
 
 
-def _spaces_only() -> Column:
+def spaces_only() -> Column:
     return F.col("line").rlike(r"^[ \t]*\z")
 
 
@@ -75,10 +75,10 @@ def quote_profile(lines: DataFrame) -> DataFrame:
     starts outside quotes leaves a field open (only then can one span lines), its line
     count, its empty or spaces-only lines, and its first other line."""
     return lines.groupBy("object_id").agg(
-        F.max(_opens()).alias("has_open_quotes"),
+        F.max(leaves_open()).alias("has_open_quotes"),
         F.count(F.lit(1)).alias("physical_lines"),
-        F.count(F.when(_spaces_only(), 1)).alias("space_lines"),
-        F.min(F.when(~_spaces_only(), F.col("line_no"))).alias("first_line_no"))
+        F.count(F.when(spaces_only(), 1)).alias("space_lines"),
+        F.min(F.when(~spaces_only(), F.col("line_no"))).alias("first_line_no"))
 
 
 def _split(lines: DataFrame, profile: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -136,7 +136,7 @@ def record_texts(lines: DataFrame, scan: LineScan, chunk_lines: int = DEFAULT_CH
     line is one record.
     """
     plain, quoted = _split(lines, scan.profile)
-    simple = (plain.where(~_spaces_only())
+    simple = (plain.where(~spaces_only())
               .select("object_id", (F.col("line_no") == F.col("first_line_no")).alias("is_first"),
                       F.col("line").alias("text")))
     spanning = (records(annotate_lines(quoted, chunk_lines, scan.chunks))
@@ -148,7 +148,7 @@ def _within_chunks(lines: DataFrame, chunk_lines: int) -> DataFrame:
     """Running values within each chunk, for either quote state before it:
     ``_l0, _l1`` the state before a line, ``_s0, _s1`` the records started so far."""
     base = lines.select("*", F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("_chunk"),
-                        _opens().cast("int").alias("_e0"), _stays_open().cast("int").alias("_e1"), _spaces_only().alias("_sp"))
+                        leaves_open().cast("int").alias("_e0"), _stays_open().cast("int").alias("_e1"), spaces_only().alias("_sp"))
     in_chunk = Window.partitionBy("object_id", "_chunk").orderBy("line_no")
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return _with_state(base, ["object_id", "_chunk"], "line_no", ("_e0", "_e1"), ("_l0", "_l1")).select(

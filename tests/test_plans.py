@@ -1,6 +1,10 @@
 """Plan shape: no Python UDFs, filters and projections reach the scans."""
 
+import pytest
+
 from compare import data_dir
+from hopcount import session
+from hopcount.operators import failures, measures
 from hopcount.plans import audit, failure_report, quality, reconcile
 
 
@@ -23,9 +27,16 @@ def test_line_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<target_table:string>" in text
 
 
-def test_reconciliation_reads_the_lines_few_times(spark):
-    # Beside one pass each for the quote profile, the chunk states and the sidecars.
-    df = reconcile.reconcile_from_raw(spark, data_dir("sf0.001"))
-    df.collect()
-    final = plan_text(df).split("== Initial Plan ==")[0]
-    assert final.count("object_lines.parquet") <= 2
+@pytest.mark.parametrize("job", [reconcile.reconcile_from_raw, reconcile.reconcile_any_zone, failure_report.failure_report])
+def test_content_is_read_twice_at_most(spark, monkeypatch, job):
+    """Readings behind stored tables count, too."""
+    reads = []
+
+    def counted(df):
+        reads.append(plan_text(df).count("object_lines.parquet"))
+        return session.cut_lineage(df)
+
+    for module in (reconcile, failures, measures):
+        monkeypatch.setattr(module, "cut_lineage", counted)
+    reads.append(plan_text(job(spark, data_dir("sf0.001"))).count("object_lines.parquet"))
+    assert sum(reads) == 2, reads
