@@ -1,10 +1,11 @@
 """Exact deduplication as a stream whose state never expires.
 
 Every text, with A-Z in lower case, is known by its SHA-256. A first stream
-notes id, digest and file of each arriving row in a ledger. A second one keeps
-one state row per digest on disk: how often it came, the id to keep (the
-largest) and the file that holds its content. Where a digest came more than
-once, the full bytes of its texts are compared before they count as copies.
+notes id, digest and locator (file and row) of each arriving row in a ledger. A
+second one keeps one state row per digest on disk: how often it came, the id to
+keep (the largest) and the locator of its content. Where a digest came more than
+once, the texts at its locators are read and their full bytes compared before
+they count as copies.
 A later run with the same ``state_dir`` reads only what is new.
 """
 
@@ -28,20 +29,24 @@ STATE_SETTINGS = {
 }
 
 
+# Locators of texts to compare are marked in a bitmap of fixed size (8 MB), cut into rows of 4 KB.
+LOCATOR_BITS, ROW_BITS = 1 << 26, 1 << 15
+
+
 def with_digest(rows: DataFrame, digest_chars: int = 64, keep_bytes: bool = False) -> DataFrame:
-    """Adds ``digest``, and on request the normalised ``bytes``, to rows of (id, file, text), without the text."""
+    """Adds ``digest``, and on request the normalised ``bytes``, to rows of (id, locator, text), without the text."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [(t.as_py() or "").encode().lower() for t in batch.column(2)]  # bytes.lower changes A-Z only
-            columns = {"id": batch.column(0), "file": batch.column(1),
+            columns = {"id": batch.column(0), "locator": batch.column(1),
                        "digest": pa.array([hashlib.sha256(t).hexdigest()[:digest_chars] for t in texts], pa.string())}
             if keep_bytes:
                 columns["bytes"] = pa.array(texts, pa.binary())
             yield pa.record_batch(list(columns.values()), list(columns))
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(digest, f"id {kind}, file string, digest string" + ", bytes binary" * keep_bytes)
+    return rows.mapInArrow(digest, f"id {kind}, locator string, digest string" + ", bytes binary" * keep_bytes)
 
 
 def _finish(writer, checkpoint: str) -> None:
@@ -64,7 +69,8 @@ def exact_duplicates(arriving: DataFrame, docs: DataFrame, state_dir: str | None
     base = job_dir(spark, "exact_duplicates", state_dir)
     ledger_path, sink = f"{base}/ledger", f"{base}/digests"
     kind = docs.schema[id_column].dataType.simpleString()
-    columns = [F.col(id_column).alias("id"), F.col("_metadata.file_path").alias("file"), F.col(text_column).alias("text")]
+    locator = F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string"))
+    columns = [F.col(id_column).alias("id"), locator.alias("locator"), F.col(text_column).alias("text")]
 
     entries = with_digest(arriving.select(*columns), digest_chars)
     _finish(entries.writeStream.format("parquet").option("path", ledger_path), f"{base}/ledger-checkpoint")
@@ -73,7 +79,7 @@ def exact_duplicates(arriving: DataFrame, docs: DataFrame, state_dir: str | None
         spark.conf.set(key, value)
     try:
         held = (spark.readStream.schema(entries.schema).parquet(ledger_path).groupBy("digest")
-                .agg(F.max(F.struct("id", "file")).alias("retained"), F.count(F.lit(1)).alias("group_size")))
+                .agg(F.max(F.struct("id", "locator")).alias("retained"), F.count(F.lit(1)).alias("group_size")))
         _finish(held.writeStream.outputMode("update").foreachBatch(epoch_writer(sink)), f"{base}/state-checkpoint")
     finally:
         for key, value in before.items():
@@ -81,30 +87,36 @@ def exact_duplicates(arriving: DataFrame, docs: DataFrame, state_dir: str | None
 
     ledger = spark.read.schema(entries.schema).parquet(ledger_path)
     digests = read_latest(spark, sink, ["digest"], ["digest", "retained", "group_size"],
-                          f"digest string, retained struct<id:{kind},file:string>, group_size long")
+                          f"digest string, retained struct<id:{kind},locator:string>, group_size long")
     found = (ledger.join(digests, "digest")
-             .select("id", "digest", F.col("retained.id").alias("keep_id"), "group_size"))
-    false_hits = _texts_sharing_a_digest(docs, found, digest_chars, id_column, text_column)
+             .select("id", "locator", "digest", F.col("retained.id").alias("keep_id"), "group_size"))
+    hits = with_digest(_located(docs.select(*columns), found.where("group_size > 1")), digest_chars, keep_bytes=True)
+    false_hits = _texts_sharing_a_digest(hits)
+    found = found.drop("locator")
     if not false_hits.isEmpty():
-        texts = with_digest(docs.select(F.col(id_column).alias("id"), F.lit("").alias("file"), F.col(text_column).alias("text")),
-                            digest_chars, keep_bytes=True)
-        apart = texts.join(false_hits, ["digest", "bytes"]).select("id", "digest", "keep_id", "group_size")
+        apart = hits.join(false_hits, ["digest", "bytes"]).select("id", "digest", "keep_id", "group_size")
         found = found.join(false_hits.select("digest").distinct(), "digest", "left_anti").select(apart.columns).unionByName(apart)
     return found.select(F.col("id").alias(id_column), "keep_id", "group_size",
                         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
 
 
-def _texts_sharing_a_digest(docs: DataFrame, found: DataFrame, digest_chars: int, id_column: str, text_column: str) -> DataFrame:
+def _located(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` at the locators of ``wanted``, and few others, found while reading
+    and without moving any text. The more locators are wanted, the more others pass."""
+    slot = F.pmod(F.xxhash64("locator"), F.lit(LOCATOR_BITS))
+    part, bit = F.floor(slot / ROW_BITS).cast("int"), slot % ROW_BITS
+    marks = wanted.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumns({"part": part, "bit": bit}).join(F.broadcast(marks), "part")
+            .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(*rows.columns))
+
+
+def _texts_sharing_a_digest(hits: DataFrame) -> DataFrame:
     """Different texts with one digest, each with its own id to keep and count.
 
-    Reads the full bytes of all rows whose digest came more than once; equal
-    bytes are merged before the shuffle, so a large group of copies is no
+    Equal bytes are merged before the shuffle, so a large group of copies is no
     large task."""
-    hits = found.where("group_size > 1").select(F.col("id").alias("hit")).distinct()
-    rows = docs.select(F.col(id_column).alias("id"), F.lit("").alias("file"), F.col(text_column).alias("text"))
-    rows = rows.join(hits, F.col("id").eqNullSafe(F.col("hit")), "left_semi")
-    classes = (with_digest(rows, digest_chars, keep_bytes=True).groupBy("digest", "bytes")
-               .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")))
+    classes = hits.groupBy("digest", "bytes").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
     several = F.struct("bytes", "keep_id", "group_size")
     apart = (classes.groupBy("digest").agg(F.collect_list(several).alias("texts")).where(F.size("texts") > 1)
              .select("digest", F.inline("texts")))

@@ -2,9 +2,10 @@
 
 The features are letter sequences of four to ten letters that are far more
 common in toxic documents than in others, so word stems count in any language
-and inflection, also long ones whose parts are common in clean text. Each category's model also gets the probabilities of the
-categories before it. While training these come from models that did not see
-the document, as they will when the chain is applied.
+and inflection, also long ones whose parts are common in clean text. Each
+category's model also gets the probabilities of the categories before it. While
+training these come from models that did not see the document, nor were their
+letter sequences chosen by it, as when the chain is applied.
 
 The categories insult and contempt are defined by English words and cover
 English only; toxicity of any kind is learnt in every labelled language.
@@ -19,10 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopcount.llm.linear import Logistic, fit_logistic, labelled_sample
+from hopcount.llm.staging import stage
 
 # The chain is fitted on so many labelled documents and features at most.
 MAX_SAMPLE, MAX_FEATURES = 12_000, 300
@@ -43,28 +45,34 @@ def letter_sequences(text: str) -> set[str]:
     return {w[i:i + n] for w in words for n in SIZES for i in range(len(w) - n + 1)}
 
 
-def telling_sequences(sample: DataFrame, most: int = MAX_FEATURES) -> list[str]:
-    """The letter sequences whose share of toxic documents exceeds that of others most clearly."""
+def telling_sequences(sample: DataFrame, most: int = MAX_FEATURES) -> list[list[str]]:
+    """The letter sequences whose share of toxic documents exceeds that of others
+    most clearly: for each fold those chosen without it, and last those of all."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            toxic, clean = Counter(), Counter()
-            for text, label in zip(batch.column(0), batch.column(1).to_pylist()):
-                (toxic if label else clean).update(letter_sequences(text.as_py()))
-            # A sequence that the batch has in clean documents alone only matters if others have it in toxic ones.
-            keys = list(toxic.keys() | clean.keys())
-            yield pa.record_batch([pa.array(keys, pa.string()), pa.array([toxic[k] for k in keys], pa.int64()),
-                                   pa.array([clean[k] for k in keys], pa.int64())], ["sequence", "toxic", "clean"])
-
-    n_toxic, n_clean = sample.agg(F.coalesce(F.sum("label"), F.lit(0.0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0.0))).first()
-    share = lambda c, n: (F.col(c) + 0.5) / (n + 1)
-    found = (sample.select("text", "label").mapInArrow(count, "sequence string, toxic long, clean long")
-             .groupBy("sequence").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-             .where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
-             .withColumn("weight", share("toxic", n_toxic) * F.ln(share("toxic", n_toxic) / share("clean", n_clean)))
-             .where(share("toxic", n_toxic) > 5 * share("clean", n_clean))
-             .orderBy(F.desc("weight"), "sequence").limit(most))
-    return [r.sequence for r in found.select("sequence").collect()]
+            seen = Counter()
+            for text, label, fold in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                seen.update((s, fold, bool(label)) for s in letter_sequences(text.as_py()))
+            sequences, folds, labels = zip(*seen) if seen else ((), (), ())
+            yield pa.record_batch([pa.array(sequences, pa.string()), pa.array(folds, pa.int32()), pa.array(labels, pa.bool_()),
+                                   pa.array(seen.values(), pa.int64())], ["sequence", "fold", "toxic", "documents"])
+
+    def counts(number: Column) -> list[Column]:
+        """Toxic and clean documents without each fold, then of all."""
+        return [F.coalesce(F.sum(F.when((F.col("fold") != k) & (F.col("toxic") == toxic), number)), F.lit(0)).alias(f"{name}{k}")
+                for k in range(FOLDS + 1) for name, toxic in (("toxic", True), ("clean", False))]
+
+    totals = sample.select("fold", (F.col("label") == 1).alias("toxic")).agg(*counts(F.lit(1))).first()
+    found = stage(sample.select("text", "label", "fold").mapInArrow(count, "sequence string, fold int, toxic boolean, documents long")
+                  .groupBy("sequence").agg(*counts(F.col("documents"))).where(F.col(f"toxic{FOLDS}") >= MIN_TOXIC_DOCUMENTS), "sequences")
+    chosen = []
+    for k in range(FOLDS + 1):
+        toxic, clean = ((F.col(f"{name}{k}") + 0.5) / (totals[f"{name}{k}"] + 1) for name in ("toxic", "clean"))
+        best = (found.where((F.col(f"toxic{k}") >= MIN_TOXIC_DOCUMENTS) & (toxic > 5 * clean))
+                .orderBy((toxic * F.ln(toxic / clean)).desc(), "sequence").limit(most))
+        chosen.append([r.sequence for r in best.select("sequence").collect()])
+    return chosen
 
 
 @dataclass
@@ -94,42 +102,48 @@ class Chain:
         return x[:, len(self.sequences):]
 
 
-def fit_chain(x: np.ndarray, y: np.ndarray, folds: int = FOLDS) -> list[Logistic]:
+def fit_chain(x: np.ndarray, y: np.ndarray, fold: np.ndarray, columns: list[list[int]]) -> list[Logistic]:
     """One model per column of ``y``, each after the first also over the
-    out-of-fold probabilities of those before."""
-    models, fold = [], np.arange(len(x)) % folds
+    out-of-fold probabilities of those before. ``columns`` are the features
+    chosen without each fold, and last those of the models."""
+    models, before = [], np.zeros((len(x), 0))
     for target in y.T:
-        models.append(fit_logistic(x, target))
+        models.append(fit_logistic(np.column_stack([x[:, columns[-1]], before]), target))
         unseen = np.zeros(len(x))
-        for k in range(folds):
-            unseen[fold == k] = fit_logistic(x[fold != k], target[fold != k]).predict(x[fold == k])
-        x = np.column_stack([x, unseen])
+        for k, chosen in enumerate(columns[:-1]):
+            held, inputs = fold == k, np.column_stack([x[:, chosen], before])
+            unseen[held] = fit_logistic(inputs[~held], target[~held]).predict(inputs[held])
+        before = np.column_stack([before, unseen])
     return models
 
 
 def train(docs: DataFrame, labels: DataFrame, most: int = MAX_SAMPLE,
           id_column: str = "doc_id", text_column: str = "text") -> Chain:
-    """The chain, from at most ``most`` labelled documents."""
+    """The chain, from at most ``most`` labelled documents. Equal texts are in one fold."""
     sample = labelled_sample(docs, labels, "toxic", most, id_column, text_column)
-    chain = Chain(telling_sequences(sample), [])
+    sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).cast("int"))
+    chosen = telling_sequences(sample)
+    every = sorted({s for sequences in chosen for s in sequences})
+    place = {s: i for i, s in enumerate(every)}
+    finder = Chain(every, [])
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py() for t in batch.column(1)]
-            present = [np.flatnonzero(row).tolist() for row in chain.features(texts)]
+            present = [np.flatnonzero(row).tolist() for row in finder.features(texts)]
             kinds = [[float(bool(label) and any(w in t.lower() for w in words)) for words in SEEDS.values()] + [label]
                      for t, label in zip(texts, batch.column(2).to_pylist())]
-            yield pa.record_batch([batch.column(0), pa.array(present, pa.list_(pa.int32())), pa.array(kinds, pa.list_(pa.float64()))],
-                                  ["id", "present", "kinds"])
+            yield pa.record_batch([batch.column(0), batch.column(3), pa.array(present, pa.list_(pa.int32())),
+                                   pa.array(kinds, pa.list_(pa.float64()))], ["key", "fold", "present", "kinds"])
 
-    kind = sample.schema["id"].dataType.simpleString()
-    rows = sample.select("id", "text", "label").mapInArrow(reduce, f"id {kind}, present array<int>, kinds array<double>").collect()
-    rows.sort(key=lambda r: (hash(r.id), r.present))
-    x = np.zeros((len(rows), len(chain.sequences)))
+    rows = (sample.select(F.xxhash64("id", "text").alias("key"), "text", "label", "fold")
+            .mapInArrow(reduce, "key long, fold int, present array<int>, kinds array<double>").collect())
+    rows.sort()
+    x = np.zeros((len(rows), len(every)))
     for i, r in enumerate(rows):
         x[i, r.present] = 1
-    chain.models = fit_chain(x, np.array([r.kinds for r in rows]).reshape(-1, len(CATEGORIES)))
-    return chain
+    y = np.array([r.kinds for r in rows]).reshape(-1, len(CATEGORIES))
+    return Chain(chosen[-1], fit_chain(x, y, np.array([r.fold for r in rows]), [[place[s] for s in c] for c in chosen]))
 
 
 def score(docs: DataFrame, chain: Chain, threshold: float = 0.5, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

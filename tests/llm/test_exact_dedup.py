@@ -3,7 +3,7 @@ from collections import defaultdict
 
 from llm.odd_texts import ODD_TEXTS
 
-from hopcount.llm.exact_dedup import exact_duplicates
+from hopcount.llm.exact_dedup import _located, exact_duplicates
 
 
 def normal(text):
@@ -49,3 +49,10 @@ def test_null_ids_repeated_rows_and_empty_tables(spark, documents, tmp_path):
     got = sorted((r.doc_id or 0, r.keep_id or 0, r.group_size, r.kept) for r in run(spark, docs, str(tmp_path / "a")).collect())
     assert got == [(0, 0, 1, True), (0, 2, 3, False), (2, 2, 3, True), (2, 2, 3, True)]
     assert run(spark, docs.limit(0), str(tmp_path / "b")).count() == 0
+
+
+def test_only_wanted_locators_are_read_again(spark):
+    rows = spark.range(5000).selectExpr("id", "concat('file#', id) AS locator", "'text' AS text")
+    got = {r.id for r in _located(rows, rows.where("id % 50 = 0")).collect()}
+    assert got >= set(range(0, 5000, 50)) and len(got) < 110
+    assert _located(rows, rows.where("false")).count() == 0

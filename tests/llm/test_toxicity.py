@@ -5,7 +5,7 @@ import numpy as np
 from llm.odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 
-from hopcount.llm.toxicity import CATEGORIES, fit_chain, score, train
+from hopcount.llm.toxicity import CATEGORIES, fit_chain, score, telling_sequences, train
 
 
 def made_up(rng, n, first):
@@ -47,10 +47,18 @@ def test_held_out_recall_per_language(spark):
 def test_later_models_use_earlier_categories():
     rng = np.random.default_rng(8)
     x = rng.integers(0, 2, (400, 5)).astype(float)
-    first, second, third = fit_chain(x, np.column_stack([x[:, 0], x[:, 0], x[:, 1]]))
+    first, second, third = fit_chain(x, np.column_stack([x[:, 0], x[:, 0], x[:, 1]]), np.arange(400) % 4, [list(range(5))] * 5)
     assert (len(first.weights), len(second.weights), len(third.weights)) == (5, 6, 7) and second.weights[5] > 0
 
 
+def test_sequences_are_chosen_without_the_fold(spark):
+    # The made-up stem is in toxic documents of fold 2 alone.
+    rows = [(f"{'zwokel' if i % 4 == 2 and i % 8 < 4 else 'plain'} idiot" if i % 8 < 4 else "plain words", float(i % 8 < 4), i % 4) for i in range(80)]
+    chosen = telling_sequences(spark.createDataFrame(rows, "text string, label double, fold int"))
+    assert [any("zwok" in s for s in c) for c in chosen] == [True, True, False, True, True]
+    assert all("idiot" in c for c in chosen)
+
+
 def test_odd_texts_missing_labels_and_empty_tables(spark, documents):
     docs = documents([*ODD_TEXTS, (1, "repeated id"), (None, "no id")])
     chain = train(docs, spark.createDataFrame([], "doc_id long, toxic int"))
