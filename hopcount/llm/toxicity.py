@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopcount.llm.linear import Logistic, fit_logistic, labelled_sample
@@ -49,23 +49,28 @@ def telling_sequences(sample: DataFrame, most: int = MAX_FEATURES) -> list[list[
     """The letter sequences whose share of toxic documents exceeds that of others
     most clearly: for each fold those chosen without it, and last those of all."""
 
+    groups = [f"{name}{k}" for name in ("toxic", "clean") for k in range(FOLDS)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen = Counter()
+            seen = {g: Counter() for g in groups}
             for text, label, fold in zip(batch.column(0), batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                seen.update((s, fold, bool(label)) for s in letter_sequences(text.as_py()))
-            sequences, folds, labels = zip(*seen) if seen else ((), (), ())
-            yield pa.record_batch([pa.array(sequences, pa.string()), pa.array(folds, pa.int32()), pa.array(labels, pa.bool_()),
-                                   pa.array(seen.values(), pa.int64())], ["sequence", "fold", "toxic", "documents"])
+                seen[f"{'toxic' if label else 'clean'}{fold}"].update(letter_sequences(text.as_py()))
+            keys = list(set().union(*seen.values()))
+            yield pa.record_batch([pa.array(keys, pa.string()), *[pa.array([c[k] for k in keys], pa.int64()) for c in seen.values()]],
+                                  ["sequence", *groups])
 
-    def counts(number: Column) -> list[Column]:
+    def without_each_fold(rows: DataFrame) -> DataFrame:
         """Toxic and clean documents without each fold, then of all."""
-        return [F.coalesce(F.sum(F.when((F.col("fold") != k) & (F.col("toxic") == toxic), number)), F.lit(0)).alias(f"{name}{k}")
-                for k in range(FOLDS + 1) for name, toxic in (("toxic", True), ("clean", False))]
-
-    totals = sample.select("fold", (F.col("label") == 1).alias("toxic")).agg(*counts(F.lit(1))).first()
-    found = stage(sample.select("text", "label", "fold").mapInArrow(count, "sequence string, fold int, toxic boolean, documents long")
-                  .groupBy("sequence").agg(*counts(F.col("documents"))).where(F.col(f"toxic{FOLDS}") >= MIN_TOXIC_DOCUMENTS), "sequences")
+        others = {(name, k): sum((F.col(f"{name}{i}") for i in range(FOLDS) if i != k), F.lit(0))
+                  for name in ("toxic", "clean") for k in range(FOLDS + 1)}
+        return rows.select(*[c for c in rows.columns if c not in groups], *[v.alias(f"{name}{k}") for (name, k), v in others.items()])
+
+    members = [F.count(F.when((F.col("fold") == int(g[5:])) & (F.col("label") == int(g[:5] == "toxic")), 1)).alias(g) for g in groups]
+    totals = without_each_fold(sample.agg(*members)).first()
+    counts = (sample.select("text", "label", "fold").mapInArrow(count, "sequence string, " + ", ".join(f"{g} long" for g in groups))
+              .groupBy("sequence").agg(*[F.sum(g).alias(g) for g in groups]))
+    found = stage(without_each_fold(counts).where(F.col(f"toxic{FOLDS}") >= MIN_TOXIC_DOCUMENTS), "sequences")
     chosen = []
     for k in range(FOLDS + 1):
         toxic, clean = ((F.col(f"{name}{k}") + 0.5) / (totals[f"{name}{k}"] + 1) for name in ("toxic", "clean"))
